@@ -1,0 +1,38 @@
+"""Running a caller's own Python function over a column."""
+
+from collections.abc import Callable
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from casecast.functions.columns import ColumnOrName, column
+
+
+def apply_elementwise(
+    values: ColumnOrName, function: Callable[[Any], Any], result_type: DataType | str
+) -> Column:
+    """``function(value)`` for every value; nulls stay null and never reach the function.
+
+    The function must depend on its argument alone: values travel in Arrow batches, and it is
+    called once per distinct value of a batch.
+    """
+    if isinstance(result_type, str):
+        result_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def call(arguments: pa.Array) -> pa.Array:
+        results = [None if value is None else function(value) for value in arguments.to_pylist()]
+        return pa.array(results, arrow_type)
+
+    @F.arrow_udf(result_type)
+    def elementwise(batch: pa.Array) -> pa.Array:
+        if pa.types.is_nested(batch.type):
+            return call(batch)
+        encoded = batch.dictionary_encode()
+        return call(encoded.dictionary).take(encoded.indices)
+
+    return elementwise(column(values))
