@@ -1,0 +1,2 @@
+PIVOT (SELECT row_id, 'aggregation_level_' || aggregation_level AS indicator FROM case_reports)
+ON indicator USING count(*)::INTEGER GROUP BY row_id

@@ -29,7 +29,7 @@ MASK_LEVELS = (0, 25, 50, 75, 100)
 PREDICTION_COLUMNS = "row_id bigint, run_id bigint, actual double, prediction double"
 
 # How many models are held in memory, and applied in one pass, at a time.
-_MODELS_PER_PASS = 16
+MODELS_PER_PASS = 16
 
 
 def publish_stored_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def compare_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     common = _held_out_reports(spark, data_dir).where(known_to_all(runs))
     experiments = dict(runs.select("run_id", "experiment").collect())
     scores = []
-    for run_ids in batched(experiments, _MODELS_PER_PASS):
+    for run_ids in batched(experiments, MODELS_PER_PASS):
         scores += _scores(load_runs(runs.where(F.col("run_id").isin(*run_ids))), common)
     scores.sort(key=lambda score: (score.rmse or 0.0, score.run_id))
     ranking = [
