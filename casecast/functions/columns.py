@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
 
 def column(source: ColumnOrName) -> Column:
     """The column with exactly this name (a dot selects no field); expressions pass through."""
-    return F.col(quoted(source)) if isinstance(source, str) else source
+    return F.expr(quoted(source)) if isinstance(source, str) else source
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

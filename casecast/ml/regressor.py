@@ -1,15 +1,17 @@
 """A fitted scaler and network, applied to DataFrames as one model."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from casecast.functions.columns import column
 from casecast.functions.errors import Errors
+from casecast.functions.python import apply_to_batches
 from casecast.ml.network import Network, Scaler, predict
 
 
@@ -21,30 +23,43 @@ class Regressor:
     network: Network
     losses: tuple[float, ...] = ()
 
-    def prediction(self, replacing: Mapping[str, Column] | None = None) -> Column:
-        """The model's output; null for a row with a missing numeric input.
-
-        Inputs bind by column name, except those for which ``replacing`` gives an expression.
-        """
-        scaler, network, replacing = self.scaler, self.network, replacing or {}
-
-        @F.arrow_udf("double")
-        def network_output(*columns: pa.Array) -> pa.Array:
-            values = np.column_stack([each.to_numpy(zero_copy_only=False) for each in columns])
-            incomplete = np.isnan(values[:, : len(scaler.inputs.numeric)]).any(axis=1)
-            return pa.array(predict(scaler, network, values), mask=incomplete)
-
-        sources = (replacing.get(name, name) for name in scaler.inputs.columns)
-        return network_output(*(column(source).cast("double") for source in sources))
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
-        return rows.withColumn("prediction", self.prediction())
+        return with_predictions(rows, {"prediction": self})
 
     def score(self, rows: DataFrame, target: str) -> float | None:
         """R2 over the given rows; None if their target is constant."""
         return self.transform(rows).agg(Errors(target).r2()).first()[0]
 
+    def reading(self, sources: Mapping[str, str]) -> "Regressor":
+        """The same model, taking some numeric inputs from columns with other names."""
+        numeric = tuple(sources.get(name, name) for name in self.scaler.inputs.numeric)
+        inputs = replace(self.scaler.inputs, numeric=numeric)
+        return replace(self, scaler=replace(self.scaler, inputs=inputs))
+
+
+def with_predictions(rows: DataFrame, models: Mapping[str, Regressor]) -> DataFrame:
+    """Add each model's output under its name; null for a row with a missing numeric input.
+
+    Inputs bind by column name. A column is sent to Python once, however many models take it.
+    """
+    parts = {name: (model.scaler, model.network) for name, model in models.items()}
+    sources = sorted({name for scaler, _ in parts.values() for name in scaler.inputs.columns})
+
+    def predict_all(*batch: pa.Array) -> pa.Array:
+        columns = {name: each.to_numpy(zero_copy_only=False) for name, each in zip(sources, batch)}
+        outputs = []
+        for scaler, network in parts.values():
+            values = np.column_stack([columns[name] for name in scaler.inputs.columns])
+            incomplete = np.isnan(values[:, : len(scaler.inputs.numeric)]).any(axis=1)
+            outputs.append(pa.array(predict(scaler, network, values), mask=incomplete))
+        return pa.StructArray.from_arrays(outputs, list(parts))
+
+    result_type = StructType([StructField(name, DoubleType()) for name in models])
+    outputs = apply_to_batches(predict_all, result_type, *_as_doubles(sources))
+    fields = {name: F.col("_outputs")[name] for name in models}
+    return rows.withColumn("_outputs", outputs).withColumns(fields).drop("_outputs")
+
 
 def prediction_by_group(models: Sequence[Regressor], group: Column) -> Column:
     """Each complete row's prediction by the model at place ``group``; null if that is untrained.
@@ -53,9 +68,8 @@ def prediction_by_group(models: Sequence[Regressor], group: Column) -> Column:
     """
     trained = [(n, model.scaler, model.network) for n, model in enumerate(models) if model.losses]
 
-    @F.arrow_udf("double")
-    def own_network_output(groups: pa.Array, *columns: pa.Array) -> pa.Array:
-        values = np.column_stack([each.to_numpy(zero_copy_only=False) for each in columns])
+    def predict_own(groups: pa.Array, *batch: pa.Array) -> pa.Array:
+        values = np.column_stack([each.to_numpy(zero_copy_only=False) for each in batch])
         outputs = np.full(len(values), np.nan)
         for number, scaler, network in trained:
             own = groups.to_numpy() == number
@@ -63,5 +77,9 @@ def prediction_by_group(models: Sequence[Regressor], group: Column) -> Column:
                 outputs[own] = predict(scaler, network, values[own])
         return pa.array(outputs, mask=np.isnan(outputs))
 
-    sources = models[0].scaler.inputs.columns
-    return own_network_output(group, *(column(name).cast("double") for name in sources))
+    sources = _as_doubles(models[0].scaler.inputs.columns)
+    return apply_to_batches(predict_own, DoubleType(), group, *sources)
+
+
+def _as_doubles(names: Sequence[str]) -> list[Column]:
+    return [column(name).cast("double") for name in names]

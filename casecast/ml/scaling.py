@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from casecast.functions import aggregates
 from casecast.functions.columns import column
 from casecast.ml.network import Inputs, Scaler
-from casecast.operators.profile import aggregate_each
+from casecast.operators.reshape import melt_by_place, name_at
+from casecast.sources.tables import literal_table
 
 # The group of all rows, where rows aren't grouped.
 ONLY_GROUP = 0
@@ -40,38 +41,45 @@ class Summary:
         return Scaler(inputs, means, scales)
 
 
-def scaling_statistics(rows: DataFrame, names: Sequence[str], *by: Column) -> DataFrame:
+def scaling_statistics(rows: DataFrame, names: Sequence[str], *by: str) -> DataFrame:
     """Each ``feature``'s ``n_train``, ``mean``, ``scale`` and ``is_constant``, in one aggregate.
 
     The scale is the population deviation, or 1 for a constant column. Streams work too.
     """
-
-    def figures(value: Column) -> list[Column]:
-        value = value.cast("double")
-        return [
+    return (
+        melt_by_place(rows, by, "feature", "value", names)
+        .withColumn("value", F.col("value").cast("double"))
+        .groupBy(*by, "feature")
+        .agg(
             F.count("*").alias("n_train"),
-            aggregates.mean(value).alias("mean"),
-            aggregates.scale(value).alias("scale"),
-            aggregates.is_constant(value).alias("is_constant"),
-        ]
+            aggregates.mean("value").alias("mean"),
+            aggregates.scale("value").alias("scale"),
+            aggregates.is_constant("value").alias("is_constant"),
+        )
+        .withColumn("feature", name_at(names, "feature"))
+    )
+
 
-    return aggregate_each(rows, names, figures, "feature", by)
+def scaler_table(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Ungrouped :func:`scaling_statistics` with a row for every feature, even without any rows."""
+    features = literal_table(statistics.sparkSession, zip(names), "feature string")
+    return features.join(statistics.drop("is_constant"), "feature", "left").fillna(0, ["n_train"])
 
 
 def summarise_groups(
     rows: DataFrame, group: Column, numeric: Sequence[str], positions: Sequence[str] = ()
 ) -> dict[int, Summary]:
     """A summary for each of a bounded number of groups; groups without rows are absent."""
-    summaries = {}
-    for row in scaling_statistics(rows, numeric, group.alias("group")).collect():
-        summary = summaries.setdefault(row.group, Summary(row.n_train))
+    rows, summaries = rows.withColumn("_group", group), {}
+    for row in scaling_statistics(rows, numeric, "_group").collect():
+        summary = summaries.setdefault(row["_group"], Summary(row.n_train))
         if row.mean is not None:
             summary.figures[row.feature] = (row.mean, row.scale)
             if not row.is_constant:
                 summary.varying.add(row.feature)
     if positions:
-        ones = rows.select(group.alias("group"), F.explode(F.array(*positions)).alias("position"))
-        for number, position, count in ones.groupBy("group", "position").count().collect():
+        ones = rows.select("_group", F.explode(F.array(*positions)).alias("position"))
+        for number, position, count in ones.groupBy("_group", "position").count().collect():
             summaries[number].indicator_ones[position] = count
     return summaries
 

@@ -1,12 +1,11 @@
 """Label and one-hot encoding. A label is a value's 0-based place in its vocabulary."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.functions.columns import ColumnOrName, column, other_columns
@@ -82,7 +81,7 @@ def fit_vocabularies(rows: DataFrame, names: Sequence[str]) -> list[Vocabulary]:
     return [fit_vocabularies(rows, [name])[0] for name in names]
 
 
-def _sorted(values: Any) -> list:
+def _sorted(values: Iterable) -> list:
     """The non-null values in Spark's order, which puts NaN last."""
     present = (value for value in values if value is not None)
     return sorted(present, key=lambda value: (value != value, value))
@@ -108,24 +107,16 @@ def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*map(column, other_columns(rows, *names)), *indicators)
 
 
-def one_hot_vector(rows: DataFrame, sizes: Mapping[str, int], name: str) -> DataFrame:
-    """Add one sparse ML vector with the indicators of several label columns, in order.
+def one_hot_vector(positions: Sequence[str], size: int) -> Column:
+    """A sparse vector of ``size`` indicators that is 1 at the ascending, non-null ``positions``.
 
-    ``sizes`` gives each label column's vocabulary size. A null label leaves its group all 0.
+    The struct is laid out as Spark ML stores its vectors, so once it is in Parquet it can be
+    read with the type ``VectorUDT``.
     """
-    # A null becomes one extra category, which is the one that the encoder drops. Declaring the
-    # number of categories spares the encoder a pass over the rows.
-    categories = {
-        f"_category_{place}": (F.coalesce(column(label), F.lit(size)), size + 1)
-        for place, (label, size) in enumerate(sizes.items())
-        if size > 0
-    }
-    groups = [f"{category}_vector" for category in categories]
-    for category, (code, count) in categories.items():
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
-        rows = rows.withColumn(category, code).withMetadata(category, nominal)
-    if categories:
-        encoder = OneHotEncoder(inputCols=list(categories), outputCols=groups, dropLast=True)
-        rows = encoder.fit(rows).transform(rows)
-    assembled = VectorAssembler(inputCols=groups, outputCol=name).transform(rows)
-    return assembled.drop(*categories, *groups).withMetadata(name, {})
+    indices = F.array_except(F.array(*map(column, positions)), F.array(F.lit(None)))
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        indices.cast("array<int>").alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"),
+    )

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casecast.concurrency import concurrently
 from casecast.functions.times import date_key
 from casecast.operators.encoding import Vocabulary, fit_vocabularies, indicator_name
 from casecast.operators.joins import as_lookup, left_lookup
-from casecast.operators.panel import MAX_PAD, daily_panel
-from casecast.operators.reports import with_report_day
+from casecast.operators.layout import use_all_cores
+from casecast.operators.reports import ROW_KEY, with_report_day
 from casecast.operators.reshape import drop_columns, fill_missing
 from casecast.schema import IDENTIFIERS, LABELS, MASK, NUMBERS
 
@@ -19,11 +20,6 @@ _COUNTRY_PREFIX = "country_name"
 _DATE_PREFIX = "date"
 
 
-def panel_lookup(survey: DataFrame, mode: str = MAX_PAD) -> DataFrame:
-    """The survey's panel, computed once and ready for :func:`with_mask`."""
-    return as_lookup(daily_panel(survey, mode))
-
-
 def with_mask(rows: DataFrame, panel: DataFrame) -> DataFrame:
     """Add the panel's columns for each row's exact ``country_name`` and ``report_day``."""
     return left_lookup(rows, panel, {"country": "country_name", "survey_day": "report_day"})
@@ -126,8 +122,15 @@ class Prepared:
 def prepare_features(reports: DataFrame, panel: DataFrame) -> Prepared:
     """Join the panel, drop the identifiers, fill with 0 and label-encode country and day.
 
-    With a panel and vocabularies of ordinary size, the reports are never shuffled.
+    With a panel and vocabularies of ordinary size, all three joins are broadcast.
     """
-    numeric = numeric_reports(reports, panel)
-    labels = Labels.fit(with_report_day(reports))
-    return Prepared(labels.encode(numeric), labels)
+    lookup, labels = fit_lookups(reports, panel)
+    return Prepared(labels.encode(numeric_reports(use_all_cores(reports, *ROW_KEY), lookup)), labels)
+
+
+def fit_lookups(reports: DataFrame, panel: DataFrame) -> tuple[DataFrame, Labels]:
+    """Compute the panel and the reports' vocabularies, both ready for joining."""
+    lookup, labels = concurrently(
+        reports.sparkSession, lambda: as_lookup(panel), lambda: Labels.fit(with_report_day(reports))
+    )
+    return lookup, labels

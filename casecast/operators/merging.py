@@ -22,7 +22,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def upsert(
     current: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """Merge stored changes into a table that has one row per non-null key.
+    """Merge stored changes into a table; both have one row per non-null key.
 
     While the changed keys fit a broadcast, the untouched rows pass without being shuffled.
     """
@@ -37,7 +37,7 @@ def upsert(
 def upsert_with_previous(
     current: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """The merged rows in the columns of ``changes``, each beside the row its key had before.
+    """:func:`upsert` in the columns of ``changes``, with each row beside the one its key had.
 
     That earlier row is the struct ``previous``, which is null for an inserted key.
     """
@@ -46,8 +46,7 @@ def upsert_with_previous(
         values = F.struct(*map(column, other_columns(rows, *keys)))
         return rows.select(*map(column, keys), values.alias(name))
 
-    winners = latest_per_key(changes, keys, precedence)
-    paired = align(packed(current, "previous"), packed(winners, "_change"), keys)
+    paired = align(packed(current, "previous"), packed(changes, "_change"), keys)
     previous, change = F.col("previous"), F.col("_change")
     old_rank, new_rank = (
         F.struct(*(side[name].alias(name) for name in precedence)) for side in (previous, change)

@@ -15,7 +15,7 @@ from casecast.functions.aggregates import last_present
 from casecast.functions.columns import other_columns
 from casecast.functions.numbers import zero_if_missing
 from casecast.functions.times import day_of, parse_time
-from casecast.operators.reshape import melt
+from casecast.operators.reshape import melt, melt_by_place, name_at
 from casecast.operators.timeseries import daily_max, pad_absent_days, per_day
 from casecast.schema import MASK
 from casecast.storage.workspace import checkpoint
@@ -42,39 +42,39 @@ def survey_countries(survey: DataFrame, time_column: str = TIME_COLUMN) -> list[
     return other_columns(survey, time_column)
 
 
-def survey_days(
+def survey_cells(
     survey: DataFrame, modes: Sequence[str], time_column: str = TIME_COLUMN
 ) -> DataFrame:
-    """One row per ``survey_day`` with ``n_rows`` and, per country, a struct of a value per mode.
+    """One row per observed ``survey_day`` and ``country``: the day's ``n_rows``, a value per mode.
 
-    Readings without a valid time gather under a null day. This single aggregate is the only
-    step that sees every reading, and it works on a stream too.
+    A value is null if the country has none that day, and readings without a valid time gather
+    under a null day. This one aggregate is the only step that sees every reading; it works on a
+    stream too.
     """
     if not set(modes) <= set(MODES):
         raise ValueError(f"the panel modes are {MODES}, not {tuple(modes)}")
-
-    def values(reading: Column) -> Column:
-        return F.struct(
-            *(
-                (F.max(reading) if mode == MAX_PAD else last_present(reading, "_time")).alias(mode)
-                for mode in modes
-            )
-        )
-
-    timed = survey.withColumn("_time", parse_time(time_column))
     countries = survey_countries(survey, time_column)
-    return per_day(timed, day_of("_time").alias("survey_day"), countries, values)
+    timed = survey.withColumn("_time", parse_time(time_column))
+    dated = timed.withColumn("survey_day", day_of("_time"))
+    if LAST not in modes:
+        long = melt_by_place(dated, ["survey_day"], "country", MAX_PAD, countries)
+        cells = daily_max(long, "survey_day", [MAX_PAD], ["country"])
+        return cells.withColumn("country", name_at(countries, "country"))
 
+    # Spark sorts to find last values, so here the readings are reduced before they are melted.
+    def values(reading: Column) -> Column:
+        largest = [F.max(reading).alias(MAX_PAD)] if MAX_PAD in modes else []
+        return F.struct(*largest, last_present(reading, "_time").alias(LAST))
 
-def observed_cells(days: DataFrame) -> DataFrame:
-    """:func:`survey_days` in long form: day, country and a column per mode, null if unanswered."""
-    dated = days.where(F.col("survey_day").isNotNull()).drop("n_rows")
-    return melt(dated, ["survey_day"], "country", "modes").select("survey_day", "country", "modes.*")
+    days = per_day(dated, "survey_day", countries, values)
+    cells = melt(days, ["survey_day", "n_rows"], "country", "modes")
+    return cells.select("country", "survey_day", "n_rows", "modes.*")
 
 
 def calendar_cells(cells: DataFrame) -> DataFrame:
-    """:func:`observed_cells` on a gap-free calendar, with ``is_padded`` and still with nulls."""
-    padded = pad_absent_days(cells, "survey_day", ["country"])
+    """:func:`survey_cells` on a gap-free calendar, with ``is_padded`` and still with nulls."""
+    dated = cells.where(F.isnotnull("survey_day")).drop("n_rows")
+    padded = pad_absent_days(dated, "survey_day", ["country"])
     if LAST in cells.columns:
         return padded.withColumn(LAST, F.when(~F.col("is_padded"), F.col(LAST)))
     return padded
@@ -84,24 +84,25 @@ def daily_panel(
     survey: DataFrame, mode: str = MAX_PAD, time_column: str = TIME_COLUMN
 ) -> DataFrame:
     """The panel ``survey_day, country, percent_wearing_mask``, with 0 where nothing is known."""
-    return _filled_panel(observed_cells(survey_days(survey, [mode], time_column)), mode)
+    return _filled_panel(survey_cells(survey, [mode], time_column), mode)
 
 
 def counted_panel(
     survey: DataFrame, mode: str = MAX_PAD, time_column: str = TIME_COLUMN
 ) -> tuple[DataFrame, SurveyCounts]:
     """:func:`daily_panel` and the counts of its input, from one pass over the survey."""
-    days = checkpoint(survey_days(survey, [mode], time_column))
-    undated_rows = F.when(F.col("survey_day").isNull(), F.col("n_rows"))
+    cells = checkpoint(survey_cells(survey, [mode], time_column))
+    days = cells.where(F.col("country") == survey_countries(survey, time_column)[0])
+    undated_rows = F.when(F.isnull("survey_day"), F.col("n_rows"))
     totals = days.agg(F.sum("n_rows"), F.sum(undated_rows), F.count("survey_day")).first()
     counts = SurveyCounts(*(total or 0 for total in totals))
     log.info("%s panel: %s", mode, counts)
-    return _filled_panel(observed_cells(days), mode), counts
+    return _filled_panel(cells, mode), counts
 
 
-def both_panels(days: DataFrame) -> DataFrame:
-    """The two panels side by side, from :func:`survey_days` in both modes."""
-    return calendar_cells(observed_cells(days)).select(
+def both_panels(cells: DataFrame) -> DataFrame:
+    """The two panels side by side, from :func:`survey_cells` in both modes."""
+    return calendar_cells(cells).select(
         "survey_day",
         "country",
         *(zero_if_missing(mode).alias(f"percent_{mode}") for mode in MODES),
@@ -111,8 +112,8 @@ def both_panels(days: DataFrame) -> DataFrame:
 
 def observed_values(survey: DataFrame) -> DataFrame:
     """Each country's largest value on the days when it has one; nothing is padded or filled."""
-    cells = observed_cells(survey_days(survey, [MAX_PAD]))
-    return cells.where(F.col(MAX_PAD).isNotNull()).withColumnRenamed(MAX_PAD, MASK)
+    cells = survey_cells(survey, [MAX_PAD]).dropna()
+    return cells.select("survey_day", "country", F.col(MAX_PAD).alias(MASK))
 
 
 def panel_from_readings(readings: DataFrame, countries: DataFrame) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casecast.functions.columns import other_columns
 from casecast.functions.numbers import nan_to_null, zero_if_missing
 from casecast.functions.times import day_of, parse_day, parse_time
 from casecast.operators.merging import latest_per_key
@@ -51,20 +52,18 @@ def last_loaded_reports(reports: DataFrame, *values: Column | str) -> DataFrame:
 def history_versions(reports: DataFrame) -> DataFrame:
     """The history's current version of each location and day."""
     never_issued = reports.withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))
-    return latest_per_key(_versions(never_issued, "history", "row_id"), LOCATION_DAY, PRECEDENCE)
+    return _current_versions(never_issued, "history", "row_id")
 
 
 def update_versions(updates: DataFrame) -> DataFrame:
-    """Every dated update, in the columns of :func:`history_versions`."""
-    return _versions(updates, "update", "update_id")
-
-
-def _versions(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
-    return dated_reports(rows).select(
-        *LOCATION_DAY,
-        F.lit(origin).alias("origin"),
-        F.col(id_column).alias("source_id"),
-        "issued_at",
-        "country_name",
-        *(nan_to_null(name).alias(name) for name in NUMBERS),
-    )
+    """The winning update of each location and day, in the columns of :func:`history_versions`."""
+    return _current_versions(updates, "update", "update_id")
+
+
+def _current_versions(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
+    numbers = (nan_to_null(name).alias(name) for name in NUMBERS)
+    source_id = F.col(id_column).alias("source_id")
+    versions = dated_reports(rows).select(*LOCATION_DAY, source_id, "issued_at", "country_name", *numbers)
+    current = latest_per_key(versions, LOCATION_DAY, PRECEDENCE)
+    values = other_columns(current, *LOCATION_DAY)
+    return current.select(*LOCATION_DAY, F.lit(origin).alias("origin"), *values)

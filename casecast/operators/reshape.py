@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.columns import column, other_columns, quoted, require_columns
@@ -35,8 +35,26 @@ def melt(
 ) -> DataFrame:
     """Turn ``values`` (by default all but the ids) into name and value rows, keeping nulls."""
     values = other_columns(rows, *ids) if values is None else values
+    long = melt_by_place(rows, ids, name_column, value_column, values)
+    return long.withColumn(name_column, name_at(values, name_column))
+
+
+def melt_by_place(
+    rows: DataFrame,
+    ids: Sequence[str],
+    place_column: str,
+    value_column: str,
+    values: Sequence[str],
+) -> DataFrame:
+    """:func:`melt` with each column's place in ``values``, which groups faster than its name."""
     require_columns(rows, [*ids, *values])
-    return rows.unpivot([*map(column, ids)], [*map(column, values)], name_column, value_column)
+    cells = F.posexplode(F.array(*map(column, values))).alias(place_column, value_column)
+    return rows.select(*map(column, ids), cells)
+
+
+def name_at(names: Sequence[str], place: str) -> Column:
+    """The name behind a place from :func:`melt_by_place`."""
+    return F.get(F.lit(list(names)), column(place))
 
 
 def features_and_target(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecast.ml.scaling import scaling_statistics, standardise, summarise
+from casecast.ml.scaling import scaler_table, scaling_statistics, standardise, summarise
 from casecast.ml.stored import LABEL_INPUTS
 from casecast.operators.reports import ROW_KEY
 from casecast.operators.sampling import holdout_number, split_exact, split_stable, training_rows
@@ -25,7 +25,7 @@ def split_stable_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and scale over the training rows of the stable holdout."""
     training = training_rows(read_stable_split(spark, data_dir))
-    return scaling_statistics(training, FEATURES).drop("is_constant")
+    return scaler_table(scaling_statistics(training, FEATURES), FEATURES)
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casecast.operators.features import (
-    Prepared,
-    has_labels,
-    numeric_reports,
-    panel_lookup,
-    prepare_features,
-)
+from casecast.operators.features import Prepared, has_labels, numeric_reports, prepare_features
+from casecast.operators.joins import as_lookup
 from casecast.operators.layout import use_all_cores
-from casecast.operators.panel import MAX_PAD
+from casecast.operators.panel import MAX_PAD, daily_panel
 from casecast.operators.reports import ROW_KEY
 from casecast.operators.sampling import split_stable
 from casecast.schema import FEATURES, TARGET
@@ -44,7 +39,7 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_panel(spark: SparkSession, data_dir: str, mode: str = MAX_PAD) -> DataFrame:
     """The survey's panel, ready to be joined onto reports."""
-    return panel_lookup(read_survey(spark, data_dir), mode)
+    return as_lookup(daily_panel(read_survey(spark, data_dir), mode))
 
 
 def read_numeric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +50,8 @@ def read_numeric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_prepared(spark: SparkSession, data_dir: str, mode: str = MAX_PAD) -> Prepared:
     """The label-encoded reports, prepared from the raw tables."""
-    return prepare_features(read_reports(spark, data_dir), read_panel(spark, data_dir, mode))
+    panel = daily_panel(read_survey(spark, data_dir), mode)
+    return prepare_features(read_reports(spark, data_dir), panel)
 
 
 def read_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that build the survey panel and show what joining it does to the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecast.operators.features import with_mask
@@ -12,10 +12,9 @@ from casecast.operators.panel import (
     both_panels,
     calendar_cells,
     counted_panel,
-    observed_cells,
     observed_values,
+    survey_cells,
     survey_countries,
-    survey_days,
 )
 from casecast.operators.reports import country_or_empty, with_report_day
 from casecast.operators.timeseries import pad_absent_days
@@ -39,7 +38,7 @@ def survey_panel_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two panel modes disagree, and how many reports each disagreement reaches."""
-    panels = both_panels(survey_days(read_survey(spark, data_dir), MODES))
+    panels = both_panels(survey_cells(read_survey(spark, data_dir), MODES))
     differences = panels.where(F.col("percent_max_pad") != F.col("percent_last"))
     reached = _reports_per_country_day(read_reports(spark, data_dir))
     on = {"country_name": "country", "report_day": "survey_day"}
@@ -52,7 +51,7 @@ def survey_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     It exposes names that miss the join, and zeros that only mean "no data".
     """
     survey = read_survey(spark, data_dir)
-    cells = calendar_cells(observed_cells(survey_days(survey, [MAX_PAD])))
+    cells = calendar_cells(survey_cells(survey, [MAX_PAD]))
     source = (
         F.when(F.isnull("report_day"), "n_undated")
         .when(F.isnull("is_padded"), "n_unmatched")
@@ -69,9 +68,27 @@ def survey_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.sum(F.when(source == name, F.col("n_reports"))).alias(name) for name in sources),
         )
     )
-    names = [(country, True) for country in survey_countries(survey)]
-    surveyed = literal_table(spark, names, "country string, is_surveyed boolean")
-    return align(surveyed, counts, ["country"]).fillna(False).fillna(0)
+    return _with_surveyed(counts, survey)
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names that differ from a preferred one only in case, spacing or Unicode form.
+
+    Each gets a label of its own, and misses the survey if the preferred name is surveyed.
+    Preferred is the survey's spelling, or else the most reported one.
+    """
+    named = read_reports(spark, data_dir).dropna(subset=["country_name"])
+    counts = named.groupBy(country_or_empty()).agg(F.count("*").alias("n_reports"))
+    names = _with_surveyed(counts, read_survey(spark, data_dir))
+    spelling = F.collate(F.trim(F.regexp_replace("country", r"\s+", " ")), "UNICODE_CI")
+    preference = [F.desc("is_surveyed"), F.desc("n_reports"), "country"]
+    alike = Window.partitionBy(spelling).orderBy(*preference)
+    return names.select(
+        F.col("country").alias("country_name"),
+        "n_reports",
+        F.first("country").over(alike).alias("preferred_name"),
+        (F.first("is_surveyed").over(alike) & ~F.col("is_surveyed")).alias("misses_survey"),
+    ).where(F.col("country_name") != F.col("preferred_name"))
 
 
 def survey_value_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +113,10 @@ def survey_value_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reports_per_country_day(reports: DataFrame) -> DataFrame:
     grouped = with_report_day(reports).groupBy("country_name", "report_day")
     return grouped.agg(F.count("*").alias("n_reports"))
+
+
+def _with_surveyed(counts: DataFrame, survey: DataFrame) -> DataFrame:
+    """Add ``is_surveyed`` to counts by ``country``, and zeros for unreported surveyed countries."""
+    names = [(country, True) for country in survey_countries(survey)]
+    surveyed = literal_table(survey.sparkSession, names, "country string, is_surveyed boolean")
+    return align(surveyed, counts, ["country"]).fillna(False).fillna(0)

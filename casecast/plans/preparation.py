@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from casecast.functions.numbers import nan_to_null
 from casecast.operators.encoding import one_hot_vector
 from casecast.operators.features import (
-    Labels,
+    POSITIONS,
+    fit_lookups,
     has_labels,
     numeric_reports,
     prepare_features,
     with_mask,
 )
-from casecast.operators.joins import as_lookup
 from casecast.operators.layout import multiply_partitions
-from casecast.operators.panel import LAST, counted_panel
+from casecast.operators.panel import LAST, counted_panel, daily_panel
 from casecast.operators.ranking import first_rows
 from casecast.operators.reports import ROW_KEY, with_report_day
 from casecast.operators.sampling import sample_exact
 from casecast.plans.inputs import read_panel, read_prepared, read_reports, read_survey
-from casecast.schema import FEATURES, LABELS, MASK, NUMBERS, TARGET
+from casecast.schema import FEATURES, MASK, NUMBERS, TARGET
 from casecast.sources.tables import literal_table
 from casecast.storage.versioned import VersionedTable
 from casecast.storage.workspace import output_folder
@@ -59,7 +59,9 @@ def prepare_label_features_last(spark: SparkSession, data_dir: str) -> DataFrame
 
     It stays cached for repeated passes until the caller calls ``unpersist`` on it.
     """
-    joined = read_prepared(spark, data_dir, LAST).rows.select(*PREPARED_COLUMNS)
+    reports = read_reports(spark, data_dir)
+    panel, labels = fit_lookups(reports, daily_panel(read_survey(spark, data_dir), LAST))
+    joined = labels.encode(numeric_reports(reports, panel)).select(*PREPARED_COLUMNS)
     prepared = multiply_partitions(joined, 2, *ROW_KEY).persist()
     log.info("prepared and cached %d rows", prepared.count())
     return prepared
@@ -76,8 +78,7 @@ def prepare_one_hot_features(
     folder = output_folder(spark, output, "one-hot-features")
     prepared = read_prepared(spark, data_dir)
     labels = prepared.labels
-    sizes = dict(zip(LABELS, (labels.countries.size, labels.days.size)))
-    rows = one_hot_vector(labels.with_indicators(prepared.rows), sizes, "indicators").select(
+    rows = labels.with_indicators(prepared.rows).select(
         "row_id",
         *NUMBERS,
         MASK,
@@ -85,7 +86,7 @@ def prepare_one_hot_features(
         "country_position",
         "date_indicator",
         "date_position",
-        "indicators",
+        one_hot_vector(POSITIONS, labels.indicator_count).alias("indicators"),
     )
     VersionedTable(spark, f"{folder}/indicators").write(labels.indicator_table())
     stored = VersionedTable(spark, f"{folder}/rows").write(rows)
@@ -97,7 +98,7 @@ def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> Da
     """The first prepared rows in load order, labelled as in the whole table."""
     reports = read_reports(spark, data_dir)
     chosen = first_rows(reports, count, ROW_KEY)
-    return _prepare_only(chosen, reports, read_panel(spark, data_dir)).select(*PREPARED_COLUMNS)
+    return _prepare_only(chosen, reports, read_survey(spark, data_dir)).select(*PREPARED_COLUMNS)
 
 
 def sample_prepared_rows(
@@ -106,7 +107,7 @@ def sample_prepared_rows(
     """An exact number of random prepared rows for inspection, drawn without replacement."""
     reports = read_reports(spark, data_dir)
     chosen = sample_exact(reports, count, ROW_KEY, seed)
-    prepared = _prepare_only(chosen, reports, read_panel(spark, data_dir))
+    prepared = _prepare_only(chosen, reports, read_survey(spark, data_dir))
     return prepared.select("draw", *PREPARED_COLUMNS)
 
 
@@ -114,9 +115,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts along the preparation, showing that the joins neither lose nor add reports."""
     reports = read_reports(spark, data_dir)
     panel, survey = counted_panel(read_survey(spark, data_dir))
-    panel = as_lookup(panel.withColumn("is_matched", F.lit(True)))
     prepared, matched, trainable = (
-        prepare_features(reports, panel)
+        prepare_features(reports, panel.withColumn("is_matched", F.lit(True)))
         .rows.agg(F.count("*"), F.count("is_matched"), F.count_if(has_labels()))
         .first()
     )
@@ -133,6 +133,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, counts.items(), "stage string, n_rows bigint")
 
 
-def _prepare_only(chosen: DataFrame, reports: DataFrame, panel: DataFrame) -> DataFrame:
+def _prepare_only(chosen: DataFrame, reports: DataFrame, survey: DataFrame) -> DataFrame:
     """Prepare just the chosen reports, with the vocabularies of all of them."""
-    return Labels.fit(with_report_day(reports)).encode(numeric_reports(chosen, panel))
+    panel, labels = fit_lookups(reports, daily_panel(survey))
+    return labels.encode(numeric_reports(chosen, panel))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from casecast.functions.aggregates import centered_sum_of_squares, mean
-from casecast.functions.elementwise import apply_elementwise
 from casecast.functions.errors import squared_error
 from casecast.functions.numbers import nan_to_null, zero_if_missing
+from casecast.functions.python import apply_elementwise
 from casecast.functions.times import date_key, day_of, parse_day, parse_time
 from casecast.operators.layout import multiply_partitions
 from casecast.operators.panel import TIME_COLUMN, survey_countries

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.functions.errors import Errors
+from casecast.ml.regressor import with_predictions
 from casecast.ml.runs import (
     DEFAULT_EXPERIMENT,
     Run,
@@ -41,13 +42,9 @@ def publish_stored_runs(spark: SparkSession, data_dir: str, output: str | None =
 
 def predictions(run: Run, numeric: DataFrame, *kept: Column) -> DataFrame:
     """A run's prediction for each numeric report; null where it lacks a label it needs."""
-    return run.model.encode(numeric).select(
-        "row_id",
-        F.lit(run.run_id).cast("bigint").alias("run_id"),
-        actual(),
-        run.model.regressor.prediction().alias("prediction"),
-        *kept,
-    )
+    predicted = run.model.regressor.transform(run.model.encode(numeric))
+    run_id = F.lit(run.run_id).cast("bigint").alias("run_id")
+    return predicted.select("row_id", run_id, actual(), "prediction", *kept)
 
 
 def predict_with_latest_run(
@@ -91,17 +88,16 @@ def input_importance(
     model, regressor = run.model, run.model.regressor
     means = dict(zip(model.inputs.numeric, regressor.scaler.means.tolist()))
     rows = model.encode(_held_out_reports(spark, data_dir)).where(model.can_score())
-    variants = rows.select(
-        actual(),
-        regressor.prediction().alias("prediction"),
-        *(regressor.prediction({name: F.lit(mean)}).alias(name) for name, mean in means.items()),
-    )
-    full = [Errors().count(), Errors().r2().alias("r2_full")]
+    neutral = rows.withColumns({f"mean_{name}": F.lit(mean) for name, mean in means.items()})
+    without = {name: regressor.reading({name: f"mean_{name}"}) for name in means}
+    predicted = with_predictions(neutral, {"prediction": regressor, **without})
+    errors = Errors(TARGET)
+    full = [errors.count(), errors.r2().alias("r2_full")]
 
-    def figures(without: Column) -> list[Column]:
-        return [*full, Errors(prediction=without).r2().alias("r2_without")]
+    def figures(prediction: Column) -> list[Column]:
+        return [*full, Errors(TARGET, prediction).r2().alias("r2_without")]
 
-    return aggregate_each(variants, list(means), figures, "feature")
+    return aggregate_each(predicted, list(without), figures, "feature")
 
 
 def mask_scenario_predictions(
@@ -122,11 +118,14 @@ def mask_scenario_predictions(
         )
         for level in MASK_LEVELS
     ]
-    at_levels = {f"at_{level}": regressor.prediction({MASK: F.lit(level)}) for level in MASK_LEVELS}
-    return (
+    at_levels = {f"at_{level}": regressor.reading({MASK: f"mask_{level}"}) for level in MASK_LEVELS}
+    rows = (
         model.encode(read_numeric_reports(spark, data_dir))
         .where(model.can_score() & F.isnotnull("country_name"))
-        .withColumns({"prediction": regressor.prediction(), **at_levels})
+        .withColumns({f"mask_{level}": F.lit(level) for level in MASK_LEVELS})
+    )
+    return (
+        with_predictions(rows, {"prediction": regressor, **at_levels})
         .groupBy("country_name")
         .agg(F.array(*scenarios).alias("scenarios"))
         .select("country_name", F.inline("scenarios"))
@@ -152,16 +151,15 @@ def compare_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(runs: Sequence[Run], rows: DataFrame) -> list:
     """Score several runs in one pass, each on labels from its own vocabularies."""
-    outputs, scores = [], []
+    models, scores = {}, []
     for place, run in enumerate(runs):
         own_labels = [f"{label}_{place}" for label in LABELS]
         rows = run.model.labels(rows.sparkSession).encode(rows, own_labels)
-        replacing = dict(zip(LABELS, map(F.col, own_labels)))
-        outputs.append(run.model.regressor.prediction(replacing).alias(f"prediction_{place}"))
+        models[f"prediction_{place}"] = run.model.regressor.reading(dict(zip(LABELS, own_labels)))
         errors = Errors(TARGET, f"prediction_{place}")
         run_id = F.lit(run.run_id).alias("run_id")
         scores.append(F.struct(run_id, errors.count(), errors.rmse(), errors.mae(), errors.r2()))
-    return list(rows.select(TARGET, *outputs).agg(*scores).first())
+    return list(with_predictions(rows, models).agg(*scores).first())
 
 
 def _held_out_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from casecast.storage.versioned import VersionedTable
 SEPARATOR = ","
 REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "reason", "bad_column", "line_text")
 
+_NUMBERS_OR_NOTHING = rf"\A(?:{NUMBER_PATTERN})?+(?:\n(?:{NUMBER_PATTERN})?+)*+\z"
 _FIELD_TYPES = {
     **dict.fromkeys(TEXT_FIELDS, "string"),
     LEVEL: "int",
@@ -40,14 +41,17 @@ def load_reports(
     The version's folder holds two tables, ``status=accepted`` and ``status=rejected``.
     """
     accepted = F.col("reason").isNull()
-    outcomes = _checked(lines).select(
+    values = F.when(accepted, F.transform("fields", lambda field: F.when(field != "", field)))
+    typed = [
+        F.get("values", place).cast(data_type).alias(name)
+        for place, (name, data_type) in enumerate(_FIELD_TYPES.items())
+    ]
+    checked = _checked(lines).withColumn("values", values)
+    outcomes = checked.select(
         "file_id",
         "file_name",
         "line_no",
-        *(
-            F.when(accepted & (_field(name) != ""), _field(name).cast(data_type)).alias(name)
-            for name, data_type in _FIELD_TYPES.items()
-        ),
+        *typed,
         "reason",
         "bad_column",
         F.when(~accepted, F.col("line_text")).alias("line_text"),
@@ -72,13 +76,14 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    level = _field(LEVEL)
+    level = F.get("fields", REPORT_FIELDS.index(LEVEL))
     level_fits = (level == "") | (is_integer(level) & level.try_cast("int").isNotNull())
     # One match clears all numbers of a good line; only bad lines are examined field by field.
-    numbers = F.array_join(F.slice("fields", -len(NUMBERS), len(NUMBERS)), "\n")
-    numbers_fit = numbers.rlike(rf"\A(?:{NUMBER_PATTERN})?+(?:\n(?:{NUMBER_PATTERN})?+)*+\z")
-    offenders = [F.when((_field(name) != "") & ~is_number(_field(name)), name) for name in NUMBERS]
-    bad_column = F.when(~level_fits, LEVEL).when(~numbers_fit, F.coalesce(*offenders))
+    numbers = F.slice("fields", -len(NUMBERS), len(NUMBERS))
+    numbers_fit = F.array_join(numbers, "\n").rlike(_NUMBERS_OR_NOTHING)
+    each_fits = F.transform(numbers, lambda field: (field == "") | is_number(field))
+    offender = F.element_at(F.lit(list(NUMBERS)), F.array_position(each_fits, False).cast("int"))
+    bad_column = F.when(~level_fits, LEVEL).when(~numbers_fit, offender)
     reason = F.when(~_is_complete(), "field_count").when(F.isnotnull("bad_column"), "bad_number")
     return (
         with_fields(data_lines(lines), SEPARATOR)
@@ -89,7 +94,3 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def _is_complete() -> Column:
     return F.size("fields") == len(REPORT_FIELDS)
-
-
-def _field(name: str) -> Column:
-    return F.get("fields", REPORT_FIELDS.index(name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casecast.operators.merging import latest_per_key, upsert
 from casecast.storage.versioned import VersionedTable
+from casecast.storage.workspace import checkpoint
 
 
 class KeyedTable:
@@ -45,23 +46,27 @@ class KeyedTable:
         return max([0, *self._snapshots.versions(), *self._changes.versions()])
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert new keys and replace the rows that a change outranks."""
+        """Insert new keys and replace the rows that a change outranks; one change per key."""
         revision = self.revision() + 1
-        self._changes.write(latest_per_key(changes, self._keys, self._precedence), revision)
+        self._changes.write(changes, revision)
         if revision - self._snapshot_revision() >= self._compact_after:
             self.compact()
 
-    def compact(self) -> DataFrame:
-        """Write the current rows as a new snapshot and return it."""
-        return self._snapshots.write(self.read(), self.revision())
+    def compact(self) -> None:
+        """Write the current rows as a new snapshot."""
+        self._snapshots.write(self.read(), self.revision())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         snapshot = self._snapshots.read()
         folded = self._snapshot_revision()
-        if self.revision() == folded:
+        pending = self.revision() - folded
+        if not pending:
             return snapshot
-        return upsert(snapshot, self._changes.read_all(folded), self._keys, self._precedence)
+        changes = self._changes.read_all(after=folded)
+        if pending > 1:
+            changes = checkpoint(latest_per_key(changes, self._keys, self._precedence))
+        return upsert(snapshot, changes, self._keys, self._precedence)
 
     def _snapshot_revision(self) -> int:
         return max(self._snapshots.versions(), default=0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casecast.operators.features import with_filled_mask
-from casecast.operators.panel import MODES, both_panels, survey_days
+from casecast.operators.panel import MODES, both_panels, survey_cells
 from casecast.operators.reports import with_report_day
 from casecast.plans.inputs import read_panel, read_reports, read_survey, read_updates
 from casecast.plans.updates import ReportTable
@@ -28,7 +28,7 @@ class PanelStream(StreamProcessor):
         def store(days: DataFrame, _: int) -> None:
             self.table("panel").write(both_panels(days).drop("is_padded"))
 
-        return survey_days(stream, MODES).writeStream.outputMode("complete").foreachBatch(store)
+        return survey_cells(stream, MODES).writeStream.outputMode("complete").foreachBatch(store)
 
     def read(self) -> DataFrame:
         return self.table("panel").read()

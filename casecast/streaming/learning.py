@@ -3,13 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casecast.functions.errors import Errors
-from casecast.ml.learner import Learner, Schedule
+from casecast.ml.learner import Schedule
+from casecast.ml.regressor import with_predictions
 from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, RunStore, latest_run, next_run_id
-from casecast.ml.training import Examples, advance, as_regressor
+from casecast.ml.training import Examples, train_further
 from casecast.operators.features import Labels, with_filled_mask
 from casecast.operators.reports import with_report_day
 from casecast.plans.inputs import read_panel, read_runs, read_updates
@@ -19,7 +19,7 @@ from casecast.storage.workspace import checkpoint, output_folder
 from casecast.streaming.base import StreamProcessor
 
 # One gentle pass per batch: the network should follow the news without forgetting the history.
-ONLINE_SCHEDULE = Schedule(epochs=1, learning_rate=0.0005)
+SCHEDULE = Schedule(epochs=1, learning_rate=0.0005)
 
 LEDGER_COLUMNS = """
     batch_id bigint, parent_run_id bigint, run_id bigint, n_updates bigint, n_trained bigint,
@@ -69,12 +69,9 @@ class LearningStream(StreamProcessor):
         model = parent.model.knowing(Labels.fit(updates))
         rows = model.encode(updates).where(model.can_score())
         n_trained = rows.count()
-        tuned = model.regressor
-        start = Learner.start(tuned.scaler, tuned.network)
-        for learner in advance(start, Examples(rows, _UPDATE_KEY, TARGET), n_trained, ONLINE_SCHEDULE):
-            tuned = as_regressor(learner)
-        outputs = {"before": model.regressor.prediction(), "after": tuned.prediction()}
-        errors = rows.withColumns(outputs).agg(*(Errors(TARGET, name).rmse() for name in outputs))
+        tuned = train_further(model.regressor, Examples(rows, _UPDATE_KEY, TARGET), n_trained, SCHEDULE)
+        models = {"before": model.regressor, "after": tuned}
+        errors = with_predictions(rows, models).agg(*(Errors(TARGET, name).rmse() for name in models))
         entry = (batch_id, parent.run_id, run_id, updates.count(), n_trained, *errors.first())
         self.store.save(replace(model, regressor=tuned), self._experiment, run_id)
         self.table("ledger").write(literal_table(self.spark, [entry], LEDGER_COLUMNS), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from casecast.functions.errors import Errors
 from casecast.functions.times import hour_start
 from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, latest_run
-from casecast.ml.scaling import scaling_statistics
+from casecast.ml.scaling import scaler_table, scaling_statistics
 from casecast.operators.features import is_trainable, with_filled_mask
 from casecast.operators.reports import ROW_KEY, actual, with_report_day
 from casecast.operators.reshape import drop_columns, fill_missing
@@ -42,11 +42,11 @@ class ScalerStream(StreamProcessor):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def store(statistics: DataFrame, _: int) -> None:
-            self.table("statistics").write(statistics)
+            self.table("statistics").write(scaler_table(statistics, MEASURES))
 
         trainable = with_report_day(stream).where(is_trainable())
         training = fill_missing(training_rows(split_stable(trainable, ROW_KEY)), MEASURES)
-        statistics = scaling_statistics(training, MEASURES).drop("is_constant")
+        statistics = scaling_statistics(training, MEASURES)
         return statistics.writeStream.outputMode("complete").foreachBatch(store)
 
     def read(self) -> DataFrame:
