@@ -10,6 +10,8 @@ import numpy as np
 # row's result cannot depend on which other rows it is scored with.
 _BLOCK_ROWS = 384
 
+_LAST_HIDDEN_BIAS = 2.0
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -81,16 +83,19 @@ class Network:
     def initial(cls, inputs: Inputs, hidden_layers: Sequence[int], seed: int) -> "Network":
         """Glorot-uniform weights, with two exceptions that make short trainings dependable.
 
-        Indicators start without influence, because a rare one is huge once standardised. The
-        output weights start positive: drawn at random, the few of a narrow last layer can all
-        be negative, which puts a ceiling on the predictions.
+        Indicators start without influence, because a rare one is huge once standardised. And the
+        few units of the last hidden layer start well inside their active range, with positive
+        output weights: left to chance they can die, which puts a floor or a ceiling on the output.
         """
         random = np.random.default_rng(seed)
         layers = []
         for shape in pairwise((len(inputs.numeric), *hidden_layers, 1)):
             limit = np.sqrt(6 / sum(shape))
             layers.append([random.uniform(-limit, limit, shape), np.zeros(shape[1])])
-        layers[-1][0][:] = limit / 2
+        if hidden_layers:
+            (_, hidden_bias), (output_weights, output_bias) = layers[-2:]
+            hidden_bias[:], output_weights[:] = _LAST_HIDDEN_BIAS, limit / 2
+            output_bias -= hidden_bias @ output_weights
         layers[0][0] = np.pad(layers[0][0], ((0, len(inputs.indicators)), (0, 0)))
         return cls.from_layers(layers)
 

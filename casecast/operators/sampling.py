@@ -20,8 +20,9 @@ from casecast.operators.ranking import first_rows
 TEST_SHARE = 0.33
 HOLDOUT_SEED = 42
 
+# The exact split narrows its search by histograms until this few candidates are left to sort.
+MAX_SORTED_ROWS = 100_000
 _BITS_PER_PASS = 12
-_MAX_SORTED_ROWS = 100_000
 
 
 def sample_exact(rows: DataFrame, count: int, keys: Sequence[str], seed: int = 0) -> DataFrame:
@@ -87,7 +88,7 @@ def _last_test_row(ranks: DataFrame, share: float) -> Row | None:
                 break
             place -= size
         ranks = ranks.where(bucket == boundary)
-        if size <= _MAX_SORTED_ROWS:
+        if size <= MAX_SORTED_ROWS:
             break
     return ranks.orderBy(*map(column, ranks.columns)).offset(place - 1).first()
 

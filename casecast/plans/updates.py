@@ -25,17 +25,17 @@ class ReportTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._current = KeyedTable(spark, f"{path}/reports", LOCATION_DAY, PRECEDENCE)
-        self.undated_history = VersionedTable(spark, f"{path}/undated_history")
-        self.undated_updates = VersionedTable(spark, f"{path}/undated_updates")
+        self._undated_history = VersionedTable(spark, f"{path}/undated_history")
+        self._undated_updates = VersionedTable(spark, f"{path}/undated_updates")
 
     def create(self, history: DataFrame) -> None:
         """Store the history, unless that has been done before."""
-        self.undated_history.write(undated_reports(history), version=0)
+        self._undated_history.write(undated_reports(history), version=0)
         self._current.create(history_versions(history))
 
     def merge(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Insert and replace rows. Updates may come in any order, and more than once."""
-        self.undated_updates.write(undated_reports(updates), batch_id)
+        self._undated_updates.write(undated_reports(updates), batch_id)
         self._current.merge(update_versions(updates))
 
     def compact(self) -> None:
@@ -46,6 +46,14 @@ class ReportTable:
         """The current reports, each with its ``origin`` and ``source_id``."""
         return self._current.read().drop("issued_at")
 
+    def undated_history(self) -> DataFrame:
+        """The history's rows that were set aside for want of a valid date."""
+        return self._undated_history.read()
+
+    def undated_updates(self) -> DataFrame:
+        """The updates that were set aside for want of a valid date, each once."""
+        return self._undated_updates.read_all().distinct()
+
 
 class TrainingTable:
     """The stored training row of each location and day.

@@ -4,7 +4,7 @@ Either way the columns are ``file_id``, ``file_name``, ``header`` (the file's fi
 ``line_no`` (from 1, counting the header and empty lines) and ``line_text``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecast.functions.fields import split_fields
@@ -39,6 +39,12 @@ def with_fields(lines: DataFrame, separator: str) -> DataFrame:
     return lines.withColumn("fields", fields)
 
 
+def file_identity(uri: str) -> tuple[Column, Column]:
+    """``file_id`` and ``file_name``, from the column that holds a file's URI."""
+    escaped_name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.xxhash64(uri).alias("file_id"), F.url_decode(escaped_name).alias("file_name")
+
+
 def _lines_of_table(files: DataFrame) -> DataFrame:
     texts = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
@@ -75,10 +81,8 @@ def _lines_of_folder(spark: SparkSession, uri: str) -> DataFrame:
             (F.sum("size").over(so_far) - F.col("size") - F.col("first.serial")).alias("shift"),
         )
     )
-    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return left_lookup(lines, as_lookup(splits), {"path": "path", "split": "split"}).select(
-        F.xxhash64("path").alias("file_id"),
-        F.url_decode(escaped_name).alias("file_name"),
+        *file_identity("path"),
         "header",
         (F.col("serial") + F.col("shift") + 1).alias("line_no"),
         "line_text",

@@ -15,8 +15,9 @@ from casecast.sources.lines import data_lines, with_fields
 from casecast.storage.versioned import VersionedTable
 
 SEPARATOR = ","
-REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "reason", "bad_column", "line_text")
 
+_PLACE = ("file_id", "file_name", "line_no")
+_REJECTED_COLUMNS = (*_PLACE, "reason", "bad_column", "line_text")
 _NUMBERS_OR_NOTHING = rf"\A(?:{NUMBER_PATTERN})?+(?:\n(?:{NUMBER_PATTERN})?+)*+\z"
 _FIELD_TYPES = {
     **dict.fromkeys(TEXT_FIELDS, "string"),
@@ -32,6 +33,12 @@ class LoadedReports:
     accepted: DataFrame
     rejected: DataFrame
 
+    @classmethod
+    def of(cls, stored: DataFrame) -> "LoadedReports":
+        """Divide what :func:`load_reports` has stored; either side skips the other's files."""
+        accepted, rejected = stored.where(F.isnull("reason")), stored.where(F.isnotnull("reason"))
+        return cls(accepted.select(*_PLACE, *REPORT_FIELDS), rejected.select(*_REJECTED_COLUMNS))
+
 
 def load_reports(
     lines: DataFrame, table: VersionedTable, version: int | None = None
@@ -48,26 +55,19 @@ def load_reports(
     ]
     checked = _checked(lines).withColumn("values", values)
     outcomes = checked.select(
-        "file_id",
-        "file_name",
-        "line_no",
+        *_PLACE,
         *typed,
         "reason",
         "bad_column",
         F.when(~accepted, F.col("line_text")).alias("line_text"),
         F.when(accepted, "accepted").otherwise("rejected").alias("status"),
     )
-    stored = table.write(outcomes, version, partition_by=["status"])
-    status = F.col("status")
-    return LoadedReports(
-        stored.where(status == "accepted").select("file_id", "file_name", "line_no", *REPORT_FIELDS),
-        stored.where(status == "rejected").select(*REJECTED_COLUMNS),
-    )
+    return LoadedReports.of(table.write(outcomes, version, partition_by=["status"]))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with their place, reason and leftmost bad column."""
-    return _checked(lines).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    return _checked(lines).where(F.col("reason").isNotNull()).select(*_REJECTED_COLUMNS)
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ class VersionedTable:
         return self.spark.read.parquet(versions[max(versions) if version is None else version])
 
     def read_all(self, after: int = -1) -> DataFrame:
-        """The rows of all versions together, or of those numbered above ``after``."""
+        """The rows of all versions, or of those above ``after``, without partition columns."""
         folders = [path for number, path in self._existing_versions().items() if number > after]
-        return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True)
 
     def _existing_versions(self) -> dict[int, str]:
         versions = self.versions()

@@ -10,8 +10,8 @@ from casecast.operators.reports import with_report_day
 from casecast.plans.inputs import read_panel, read_reports, read_survey, read_updates
 from casecast.plans.updates import ReportTable
 from casecast.schema import MASK, NUMBERS, TARGET
-from casecast.sources.lines import read_lines
-from casecast.sources.report_exports import load_reports
+from casecast.sources.lines import file_identity, read_lines
+from casecast.sources.report_exports import LoadedReports, load_reports
 from casecast.sources.tables import read_table
 from casecast.storage.workspace import output_folder
 from casecast.streaming.base import StreamProcessor
@@ -34,6 +34,17 @@ class PanelStream(StreamProcessor):
         return self.table("panel").read()
 
 
+def arriving_exports(spark: SparkSession, uri: str, files_per_batch: int = 1000) -> DataFrame:
+    """The text files that appear in a folder, as a stream with one row per file.
+
+    Each file is read by one task, so load files of many gigabytes with the batch jobs instead.
+    Spark passes over files of zero bytes; they get no ledger entry.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.text(str(uri), wholetext=True)
+    return files.select(*file_identity("_metadata.file_path"), F.col("value").alias("file_text"))
+
+
 class ExportStream(StreamProcessor):
     """Loads a stream of report exports, one row per file, and keeps a ledger of the files.
 
@@ -46,6 +57,10 @@ class ExportStream(StreamProcessor):
     def read(self) -> DataFrame:
         return self.table("ledger").read_all()
 
+    def loaded(self) -> LoadedReports:
+        """The typed reports and the quarantine of all batches so far."""
+        return LoadedReports.of(self.table("report_lines").read_all())
+
     def _load(self, files: DataFrame, batch_id: int) -> None:
         loaded = load_reports(read_lines(self.spark, files), self.table("report_lines"), batch_id)
         accepted = (

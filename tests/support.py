@@ -1,11 +1,13 @@
 """Helpers that compare results and look into plans."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from casecast.statements import statement
 
@@ -61,3 +63,24 @@ def r2(actual, prediction) -> float:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def export_folder(data_dir, table, parent):
+    """Write a table of files out as real files, and return their folder's URI."""
+    folder = parent / table
+    folder.mkdir()
+    for file in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
+        (folder / file["file_name"]).write_bytes(file["file_text"].encode())
+    return folder.as_uri()
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change settings that the test session leaves at their defaults, for one block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
