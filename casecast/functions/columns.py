@@ -1,6 +1,6 @@
 """Safe handling of column names that come from data, such as ``st. orvane``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def column(source: ColumnOrName) -> Column:
     return F.expr(quoted(source)) if isinstance(source, str) else source
 
 
+def item_at(items: Sequence, place: ColumnOrName) -> Column:
+    """The item of a short Python list at each row's 0-based ``place``."""
+    return F.get(F.lit(list(items)), column(place))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail on absent columns, which Spark's ``drop`` and rename would silently ignore."""
     present = set(rows.columns)

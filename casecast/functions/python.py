@@ -24,7 +24,8 @@ def apply_to_batches(
 
     @F.arrow_udf(result_type)
     def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        results = (function(*each) if isinstance(each, tuple) else function(each) for each in batches)
+        tupled = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+        results = (function(*arrays) for arrays in tupled)
         for reply in batched(results, _BATCHES_PER_REPLY):
             yield from reply
 

@@ -131,7 +131,9 @@ class Network:
             outputs[-1] += bias
         return outputs
 
-    def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(
+        self, inputs: np.ndarray, targets: np.ndarray
+    ) -> tuple[float, np.ndarray]:
         """Half the sum of squared errors, and its gradient by the parameters."""
         outputs = self.activations(inputs)
         delta = outputs.pop() - targets[:, None]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casecast.functions.times import date_key
 from casecast.ml.stored import STORED_MODEL_TYPE, StoredModel
+from casecast.schema import LABELS
 from casecast.sources.tables import literal_table
 from casecast.storage.versioned import VersionedTable
 
@@ -52,20 +53,17 @@ def next_run_id(*run_tables: DataFrame) -> int:
 
 
 def known_to_all(runs: DataFrame) -> Column:
-    """Whether a report's country and day are known to every stored model that takes their labels."""
-    vocabularies = {
-        "country_label": ("countries", F.col("country_name")),
-        "date_label": ("date_keys", date_key("report_day")),
-    }
-    shared = {}
-    models = with_models(runs).select("stored_model.*").drop("layers")
-    for model in models.toLocalIterator():
-        for label in vocabularies.keys() & {each.name for each in model.inputs}:
-            known = set(model[vocabularies[label][0]])
-            shared[label] = shared.get(label, known) & known
+    """Whether every stored model can label a report's country and day, as far as it needs to."""
+    shared: dict[str, set[str]] = {}
+    for model in with_models(runs).select("stored_model.*").drop("layers").toLocalIterator():
+        taken = {each.name for each in model.inputs}
+        for label, vocabulary in zip(LABELS, (set(model.countries), set(model.date_keys))):
+            if label in taken:
+                shared[label] = shared.get(label, vocabulary) & vocabulary
     condition = F.lit(True)
-    for label, known in shared.items():
-        condition &= vocabularies[label][1].isin(sorted(known))
+    for label, value in zip(LABELS, (F.col("country_name"), date_key("report_day"))):
+        if label in shared:
+            condition &= value.isin(sorted(shared[label]))
     return condition
 
 
@@ -73,7 +71,8 @@ def describe_runs(runs: DataFrame) -> DataFrame:
     """Each stored run's place in its experiment, and the shape and norm of its network."""
     layers = F.col("stored_model.layers")
     outputs = F.transform(layers, lambda layer: F.size(layer.bias).cast("string"))
-    values = F.flatten(F.transform(layers, lambda each: F.concat(F.flatten(each.weights), each.bias)))
+    per_layer = F.transform(layers, lambda layer: F.concat(F.flatten(layer.weights), layer.bias))
+    values = F.flatten(per_layer)
     squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
     shapes = with_models(runs).select(
         "run_id",

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions import aggregates
-from casecast.functions.columns import column
+from casecast.functions.columns import column, item_at
 from casecast.ml.network import Inputs, Scaler
-from casecast.operators.reshape import melt_by_place, name_at
+from casecast.operators.reshape import melt_by_place
 from casecast.sources.tables import literal_table
 
 # The group of all rows, where rows aren't grouped.
@@ -56,7 +56,7 @@ def scaling_statistics(rows: DataFrame, names: Sequence[str], *by: str) -> DataF
             aggregates.scale("value").alias("scale"),
             aggregates.is_constant("value").alias("is_constant"),
         )
-        .withColumn("feature", name_at(names, "feature"))
+        .withColumn("feature", item_at(names, "feature"))
     )
 
 

@@ -7,9 +7,11 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import functions as F
 
+from casecast.ml.learner import Learner
 from casecast.ml.network import Network, Scaler, adam_step, blocks, predict
 from casecast.ml.regressor import Regressor
-from casecast.ml.shards import Shards
+from casecast.ml.scaling import ONLY_GROUP
+from casecast.ml.shards import Shards, sharded
 from casecast.ml.training import Examples
 
 log = logging.getLogger(__name__)
@@ -28,33 +30,34 @@ def fine_tune(
     Returns the tuned model and the losses (half the mean squared error) from step 0 on. A step
     is one pass, in which the executors sum the gradients of their shards in double precision.
     """
-    side = F.col("is_test").cast("int")
-    sizes = {_TRAIN: 0, _TEST: 0} | dict(examples.rows.groupBy(side).count().collect())
-    state = np.zeros((3, len(model.network.parameters)))
-    state[0] = model.network.parameters
+    rows, inputs = examples.rows, model.scaler.inputs
+    columns = (*inputs.columns, examples.target, "is_test")
+    group, sizes = F.lit(ONLY_GROUP), {ONLY_GROUP: rows.count()}
+    state = Learner.start(model.scaler, model.network).state
     history = []
-    with examples.sharded([model.scaler.inputs], side, sizes, seed=0) as shards:
+    with sharded(rows, examples.keys, columns, group, sizes, 0, inputs.positions) as shards:
         for step in range(updates + 1):
             network = Network(model.network.sizes, state[0].copy())
-            sums = _losses_and_gradient(shards, model.scaler, network)
-            losses = [float(sums[each][0]) / size if size else None for each, size in sizes.items()]
+            means = _losses_and_gradient(shards, model.scaler, network)
+            losses = [float(means[side][0]) if side in means else None for side in (_TRAIN, _TEST)]
+            log.info("step %d: training loss %s, test loss %s", step, *losses)
             history.append((step, *losses))
-            log.info("step %d: training loss %s, test loss %s", *history[-1])
-            if step < updates and sizes[_TRAIN]:
-                adam_step(state, sums[_TRAIN][1:] / sizes[_TRAIN], step + 1, learning_rate)
+            if _TRAIN in means:
+                adam_step(state, means[_TRAIN][1:], step + 1, learning_rate)
     return replace(model, network=network), history
 
 
 def _losses_and_gradient(shards: Shards, scaler: Scaler, network: Network) -> dict[int, np.ndarray]:
-    """Each side's summed loss, followed for the training side by the summed gradient."""
-
-    def measure(side: int, _: int, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        if side == _TEST:
-            errors = predict(scaler, network, matrix[:, :-1]) - matrix[:, -1]
-            yield side, np.array([errors @ errors / 2])
-            return
-        for block in blocks(matrix):
+    """The mean loss of each side that has rows; for the training side, then the mean gradient."""
+
+    def measure(_group: int, _shard: int, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        is_test = matrix[:, -1] == 1
+        for block in blocks(matrix[~is_test, :-1]):
             inputs = scaler.standardise(block[:, :-1])
-            yield side, np.append(*network.loss_and_gradient(inputs, block[:, -1]))
+            yield _TRAIN, np.hstack([len(block), *network.loss_and_gradient(inputs, block[:, -1])])
+        for block in blocks(matrix[is_test, :-1]):
+            errors = predict(scaler, network, block[:, :-1]) - block[:, -1]
+            yield _TEST, np.array([len(block), errors @ errors / 2])
 
-    return shards.sum(measure, len(network.parameters))
+    sums = shards.sum(measure, len(network.parameters))
+    return {side: total[1:] / total[0] for side, total in sums.items()}

@@ -125,7 +125,8 @@ def prepare_features(reports: DataFrame, panel: DataFrame) -> Prepared:
     With a panel and vocabularies of ordinary size, all three joins are broadcast.
     """
     lookup, labels = fit_lookups(reports, panel)
-    return Prepared(labels.encode(numeric_reports(use_all_cores(reports, *ROW_KEY), lookup)), labels)
+    numeric = numeric_reports(use_all_cores(reports, *ROW_KEY), lookup)
+    return Prepared(labels.encode(numeric), labels)
 
 
 def fit_lookups(reports: DataFrame, panel: DataFrame) -> tuple[DataFrame, Labels]:

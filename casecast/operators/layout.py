@@ -26,7 +26,7 @@ def multiply_partitions(rows: DataFrame, factor: int, *keys: ColumnOrName) -> Da
 
 
 def use_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Spread a scan that has too few partitions before costly work; large scans stay as they are."""
+    """Spread a scan with too few partitions before costly work; a large scan stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or 2 * partition_count(rows) > cores:
         return rows

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.aggregates import last_present
-from casecast.functions.columns import other_columns
+from casecast.functions.columns import item_at, other_columns
 from casecast.functions.numbers import zero_if_missing
 from casecast.functions.times import day_of, parse_time
-from casecast.operators.reshape import melt, melt_by_place, name_at
+from casecast.operators.reshape import melt, melt_by_place, with_costly_column
 from casecast.operators.timeseries import daily_max, pad_absent_days, per_day
 from casecast.schema import MASK
 from casecast.storage.workspace import checkpoint
@@ -54,12 +54,12 @@ def survey_cells(
     if not set(modes) <= set(MODES):
         raise ValueError(f"the panel modes are {MODES}, not {tuple(modes)}")
     countries = survey_countries(survey, time_column)
-    timed = survey.withColumn("_time", parse_time(time_column))
+    timed = with_costly_column(survey, "_time", parse_time(time_column))
     dated = timed.withColumn("survey_day", day_of("_time"))
     if LAST not in modes:
         long = melt_by_place(dated, ["survey_day"], "country", MAX_PAD, countries)
         cells = daily_max(long, "survey_day", [MAX_PAD], ["country"])
-        return cells.withColumn("country", name_at(countries, "country"))
+        return cells.withColumn("country", item_at(countries, "country"))
 
     # Spark sorts to find last values, so here the readings are reduced before they are melted.
     def values(reading: Column) -> Column:

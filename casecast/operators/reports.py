@@ -7,6 +7,7 @@ from casecast.functions.columns import other_columns
 from casecast.functions.numbers import nan_to_null, zero_if_missing
 from casecast.functions.times import day_of, parse_day, parse_time
 from casecast.operators.merging import latest_per_key
+from casecast.operators.reshape import with_costly_column
 from casecast.schema import LOCATION_DAY, NUMBERS, TARGET
 
 ROW_KEY = ("row_id",)
@@ -18,12 +19,12 @@ PRECEDENCE = ("issued_at", "source_id")
 
 def with_report_day(reports: DataFrame) -> DataFrame:
     """Add ``report_day``, null where the date text is absent or invalid."""
-    return reports.withColumn("report_day", parse_day("report_date"))
+    return with_costly_column(reports, "report_day", parse_day("report_date"))
 
 
 def dated_reports(reports: DataFrame) -> DataFrame:
     """The reports with a valid date, with ``report_time`` and ``report_day`` added."""
-    timed = reports.withColumn("report_time", parse_time("report_date"))
+    timed = with_costly_column(reports, "report_time", parse_time("report_date"))
     dated = timed.where(F.col("report_time").isNotNull())
     return dated.withColumn("report_day", day_of("report_time"))
 
@@ -61,9 +62,13 @@ def update_versions(updates: DataFrame) -> DataFrame:
 
 
 def _current_versions(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
-    numbers = (nan_to_null(name).alias(name) for name in NUMBERS)
-    source_id = F.col(id_column).alias("source_id")
-    versions = dated_reports(rows).select(*LOCATION_DAY, source_id, "issued_at", "country_name", *numbers)
+    versions = dated_reports(rows).select(
+        *LOCATION_DAY,
+        F.col(id_column).alias("source_id"),
+        "issued_at",
+        "country_name",
+        *(nan_to_null(name).alias(name) for name in NUMBERS),
+    )
     current = latest_per_key(versions, LOCATION_DAY, PRECEDENCE)
     values = other_columns(current, *LOCATION_DAY)
     return current.select(*LOCATION_DAY, F.lit(origin).alias("origin"), *values)

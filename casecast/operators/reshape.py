@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casecast.functions.columns import column, other_columns, quoted, require_columns
+from casecast.functions.columns import column, item_at, other_columns, quoted, require_columns
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -20,6 +20,14 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.toDF(*(new_names.get(name, name) for name in rows.columns))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is used later.
+
+    Spark would copy a plain expression into every later filter on it, but not a generated one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def fill_missing(rows: DataFrame, names: Sequence[str], value: float = 0.0) -> DataFrame:
     """Replace null and NaN by a constant in the named numeric columns."""
     require_columns(rows, names)
@@ -36,7 +44,7 @@ def melt(
     """Turn ``values`` (by default all but the ids) into name and value rows, keeping nulls."""
     values = other_columns(rows, *ids) if values is None else values
     long = melt_by_place(rows, ids, name_column, value_column, values)
-    return long.withColumn(name_column, name_at(values, name_column))
+    return long.withColumn(name_column, item_at(values, name_column))
 
 
 def melt_by_place(
@@ -52,11 +60,6 @@ def melt_by_place(
     return rows.select(*map(column, ids), cells)
 
 
-def name_at(names: Sequence[str], place: str) -> Column:
-    """The name behind a place from :func:`melt_by_place`."""
-    return F.get(F.lit(list(names)), column(place))
-
-
 def features_and_target(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
     """The keys, all remaining columns packed into the array ``features``, and ``target``."""
     require_columns(rows, [*keys, target])

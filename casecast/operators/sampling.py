@@ -16,6 +16,7 @@ from casecast.functions.hashing import (
     with_chance,
 )
 from casecast.operators.ranking import first_rows
+from casecast.operators.reshape import with_costly_column
 
 TEST_SHARE = 0.33
 HOLDOUT_SEED = 42
@@ -37,9 +38,14 @@ def holdout_number(keys: Sequence[str]) -> Column:
     return portable_draw(keys, HOLDOUT_SEED)
 
 
+def is_held_out(keys: Sequence[str], share: float = TEST_SHARE) -> Column:
+    """Whether :func:`split_stable` marks a row as a test row."""
+    return holdout_number(keys) < math.ceil(share * 2**PORTABLE_BITS)
+
+
 def split_stable(rows: DataFrame, keys: Sequence[str], share: float = TEST_SHARE) -> DataFrame:
     """Add ``is_test`` so that a row keeps its side across runs, tools and table growth."""
-    return rows.withColumn("is_test", holdout_number(keys) < math.ceil(share * 2**PORTABLE_BITS))
+    return with_costly_column(rows, "is_test", is_held_out(keys, share))
 
 
 def split_by_chance(

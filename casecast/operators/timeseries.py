@@ -59,10 +59,12 @@ def pad_absent_days(
     """
     last_day = column(day) if until is None else F.greatest(column(day), until)
     covers_to = F.coalesce(F.date_sub(_next_day(day, keys), 1), last_day)
+    # Counting in day numbers keeps the session's time zone out of the sequence.
+    observed = F.unix_date(column(day))
     return (
-        daily.withColumn("_covers_to", covers_to)
-        .withColumn("_day", F.explode(F.sequence(F.unix_date(column(day)), F.unix_date("_covers_to"))))
-        .withColumn("is_padded", F.col("_day") > F.unix_date(column(day)))
+        daily.withColumn("_covers_to", F.unix_date(covers_to))
+        .withColumn("_day", F.explode(F.sequence(observed, "_covers_to")))
+        .withColumn("is_padded", F.col("_day") > observed)
         .withColumn(day, F.date_from_unix_date("_day"))
         .drop("_covers_to", "_day")
     )

@@ -175,7 +175,7 @@ def infer_schema_from_sample(
     return literal_table(
         spark,
         [
-            (place, each.name, each.data_type, each.counts.total, each.counts.misfits(each.data_type))
+            (place, each.name, each.data_type, each.counts.total, each.misfits)
             for place, each in enumerate(columns, start=1)
         ],
         """column_position int, column_name string, column_type string,
@@ -197,7 +197,8 @@ def files_to_model_score(
 ) -> DataFrame:
     """The whole job, from raw exports through panel, encoding and training to counts and R2."""
     reports, survey = _report_files(spark, data_dir), _survey_files(spark, data_dir)
-    return score_exports(spark, reports, survey, output_folder(spark, output, "scored-exports"), seed)
+    folder = output_folder(spark, output, "scored-exports")
+    return score_exports(spark, reports, survey, folder, seed)
 
 
 def _accepted_readings(lines: DataFrame, output: str) -> DataFrame:

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from casecast.ml.scaling import scaler_table, scaling_statistics, standardise, summarise
 from casecast.ml.stored import LABEL_INPUTS
 from casecast.operators.reports import ROW_KEY
-from casecast.operators.sampling import holdout_number, split_exact, split_stable, training_rows
+from casecast.operators.sampling import holdout_number, is_held_out, split_exact, training_rows
 from casecast.plans.inputs import read_reports, read_stable_split
 from casecast.schema import FEATURES, TARGET
 
 
 def split_exact_share(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Mark exactly 33 percent of the reports, rounded up and chosen at random, as test rows."""
-    return split_exact(read_reports(spark, data_dir).select("row_id", "country_name"), ROW_KEY, seed)
+    reports = read_reports(spark, data_dir).select("row_id", "country_name")
+    return split_exact(reports, ROW_KEY, seed)
 
 
 def split_stable_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out about a third of the reports by id alone, so that scores stay comparable."""
-    number = holdout_number(ROW_KEY).alias("holdout_number")
-    return split_stable(read_reports(spark, data_dir).select("row_id", number), ROW_KEY)
+    marks = {"holdout_number": holdout_number(ROW_KEY), "is_test": is_held_out(ROW_KEY)}
+    return read_reports(spark, data_dir).select("row_id").withColumns(marks)
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,12 @@ def read_prepared(spark: SparkSession, data_dir: str, mode: str = MAX_PAD) -> Pr
     return prepare_features(read_reports(spark, data_dir), panel)
 
 
-def read_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id, target and features of the reports with both labels, divided by the stable holdout."""
+def read_labelled(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    """Id, target, features and any ``kept`` columns of the prepared reports with both labels."""
     labelled = read_prepared(spark, data_dir).rows.where(has_labels())
-    return split_stable(labelled.select(*ROW_KEY, TARGET, *FEATURES), ROW_KEY)
+    return labelled.select(*ROW_KEY, *kept, TARGET, *FEATURES)
+
+
+def read_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_labelled`, divided by the stable holdout."""
+    return split_stable(read_labelled(spark, data_dir), ROW_KEY)

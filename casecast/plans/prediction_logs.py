@@ -33,7 +33,8 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def r2_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run's sums of squares and R2, over the rows that still exist."""
     actuals = read_reports(spark, data_dir).select("row_id", actual())
-    pairs = distinct_predictions(read_prediction_log(spark, data_dir)).join(actuals, "row_id", "left")
+    predictions = distinct_predictions(read_prediction_log(spark, data_dir))
+    pairs = predictions.join(actuals, "row_id", "left")
     errors = Errors()
     return pairs.groupBy("run_id").agg(
         errors.count().alias("n_pairs"),
@@ -46,7 +47,8 @@ def r2_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_errors(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Each logged run's worst predictions, with their share of its whole squared error."""
-    reports = read_reports(spark, data_dir).select("row_id", "location_key", "report_date", actual())
+    origin = ["location_key", "report_date"]
+    reports = read_reports(spark, data_dir).select("row_id", *origin, actual())
     predictions = distinct_predictions(read_prediction_log(spark, data_dir)).drop("scored_at")
     pairs = checkpoint(predictions.where(F.isnotnull("prediction")).join(reports, "row_id"))
     worst_first = [F.abs(F.col("actual") - F.col("prediction")).desc(), "row_id"]

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from casecast.functions.aggregates import correlation, mean, scale
 from casecast.functions.numbers import nan_to_null, zero_if_missing
 from casecast.ml.linear import correlate
-from casecast.operators.features import has_labels
 from casecast.operators.joins import as_lookup
 from casecast.operators.panel import observed_values, survey_countries
 from casecast.operators.profile import aggregate_each
 from casecast.operators.reports import ROW_KEY, country_or_empty, dated_reports
 from casecast.operators.reshape import melt
 from casecast.operators.sampling import split_stable
-from casecast.plans.inputs import read_prepared, read_reports, read_survey, read_updates
+from casecast.plans.inputs import read_labelled, read_reports, read_survey, read_updates
 from casecast.schema import FEATURES, LOCATION_DAY, MASK, NUMBERS, TARGET, TEXT_FIELDS
 from casecast.sources.tables import literal_table
 from casecast.storage.workspace import cached
@@ -89,12 +88,13 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             missing_share(F.col("value")).alias("update_missing"),
         )
     )
+    shift = (F.col("update_mean") - F.col("history_mean")) / F.col("history_scale")
     return arrivals.join(history, "column_name", "right").select(
         "column_name",
         "history_mean",
         "history_scale",
         "update_mean",
-        ((F.col("update_mean") - F.col("history_mean")) / F.col("history_scale")).alias("mean_shift"),
+        shift.alias("mean_shift"),
         F.coalesce("n_outside", F.lit(0)).alias("n_out_of_range"),
         "history_missing",
         "update_missing",
@@ -104,7 +104,7 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among target and features, to find redundant inputs."""
     names = sorted([TARGET, *FEATURES])
-    with cached(read_prepared(spark, data_dir).rows.where(has_labels()).select(*names)) as rows:
+    with cached(read_labelled(spark, data_dir)) as rows:
         correlations = correlate(rows, names)
     pairs = [
         (left, right, correlations.summary.n_rows, correlations.between(left, right))

@@ -6,6 +6,6 @@ SELECT
     'date_' || strftime(report_day, '%Y%m%d') AS date_indicator,
     (date_label + (SELECT count(DISTINCT country_name) FROM prepared_reports))::INTEGER
         AS date_position,
-    (SELECT count(DISTINCT country_name) + count(DISTINCT report_day) FROM prepared_reports)::INTEGER
-        AS indicator_count
+    (SELECT count(DISTINCT country_name) + count(DISTINCT report_day) FROM prepared_reports)
+        ::INTEGER AS indicator_count
 FROM prepared_reports

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -113,8 +113,11 @@ def report_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each numeric column's present values."""
-    reports = read_reports(spark, data_dir)
-    return aggregate_each(reports, NUMBERS, lambda value: [F.sum(nan_to_null(value)).alias("total")])
+
+    def figures(value: Column) -> list[Column]:
+        return [F.sum(nan_to_null(value)).alias("total")]
+
+    return aggregate_each(read_reports(spark, data_dir), NUMBERS, figures)
 
 
 def target_spread(spark: SparkSession, data_dir: str) -> DataFrame:

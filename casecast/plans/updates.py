@@ -33,9 +33,9 @@ class ReportTable:
         self._undated_history.write(undated_reports(history), version=0)
         self._current.create(history_versions(history))
 
-    def merge(self, updates: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Insert and replace rows. Updates may come in any order, and more than once."""
-        self._undated_updates.write(undated_reports(updates), batch_id)
+        self._undated_updates.write(undated_reports(updates))
         self._current.merge(update_versions(updates))
 
     def compact(self) -> None:

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions take whichever session they are given."""
+"""The command line's Spark session. Library functions use whichever session they are given."""
 
 from pyspark.sql import SparkSession
 

@@ -29,10 +29,6 @@ class ValueCounts:
             return "string"
         return "bigint" if self.n_integer and not self.n_decimal else "double"
 
-    def misfits(self, data_type: str) -> int:
-        """How many values a column of the given type could not hold."""
-        return {"string": 0, "double": self.n_text, "bigint": self.n_text + self.n_decimal}[data_type]
-
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -43,6 +39,12 @@ class InferredColumn:
     overridden: bool
     counts: ValueCounts
 
+    @property
+    def misfits(self) -> int:
+        """How many values the chosen type cannot hold."""
+        n_text, n_decimal = self.counts.n_text, self.counts.n_decimal
+        return {"string": 0, "double": n_text, "bigint": n_text + n_decimal}[self.data_type]
+
 
 def infer_columns(
     records: DataFrame,

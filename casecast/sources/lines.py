@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casecast.functions.fields import split_fields
 from casecast.operators.joins import as_lookup, left_lookup
 from casecast.operators.layout import use_all_cores
+from casecast.operators.reshape import with_costly_column
 from casecast.storage.workspace import checkpoint
 
 # A folder, file or URI; or a table of ``file_id``, ``file_name`` and ``file_text``.
@@ -34,9 +35,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame, separator: str) -> DataFrame:
     """Add each line's ``fields``."""
-    # Coming from a generator, the split is not copied into each later filter on it.
-    fields = F.explode(F.array(split_fields("line_text", separator)))
-    return lines.withColumn("fields", fields)
+    return with_costly_column(lines, "fields", split_fields("line_text", separator))
 
 
 def file_identity(uri: str) -> tuple[Column, Column]:
@@ -47,10 +46,11 @@ def file_identity(uri: str) -> tuple[Column, Column]:
 
 def _lines_of_table(files: DataFrame) -> DataFrame:
     texts = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = F.posexplode("texts").alias("line_no", "line_text")
     lines = (
-        files.select("file_id", "file_name", texts.alias("texts"))
+        files.withColumn("texts", texts)
         .withColumn("header", F.get("texts", 0))
-        .select("file_id", "file_name", "header", F.posexplode("texts").alias("line_no", "line_text"))
+        .select("file_id", "file_name", "header", numbered)
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
     )
     return use_all_cores(lines, "file_id", F.floor(F.col("line_no") / _LINES_PER_CHUNK))

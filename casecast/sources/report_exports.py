@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casecast.functions.columns import item_at
 from casecast.functions.numbers import NUMBER_PATTERN, is_integer, is_number
 from casecast.schema import LEVEL, NUMBERS, REPORT_FIELDS, TEXT_FIELDS
 from casecast.sources.lines import data_lines, with_fields
@@ -82,7 +83,7 @@ def _checked(lines: DataFrame) -> DataFrame:
     numbers = F.slice("fields", -len(NUMBERS), len(NUMBERS))
     numbers_fit = F.array_join(numbers, "\n").rlike(_NUMBERS_OR_NOTHING)
     each_fits = F.transform(numbers, lambda field: (field == "") | is_number(field))
-    offender = F.element_at(F.lit(list(NUMBERS)), F.array_position(each_fits, False).cast("int"))
+    offender = item_at(NUMBERS, F.array_position(each_fits, False) - 1)
     bad_column = F.when(~level_fits, LEVEL).when(~numbers_fit, offender)
     reason = F.when(~_is_complete(), "field_count").when(F.isnotnull("bad_column"), "bad_number")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casecast.functions.fields import split_fields
 from casecast.functions.numbers import parse_number
 from casecast.functions.times import parse_time
+from casecast.operators.reshape import with_costly_column
 from casecast.schema import MASK
 from casecast.sources.lines import data_lines, with_fields
 
@@ -46,12 +47,10 @@ def named_countries(lines: DataFrame) -> DataFrame:
 def _checked(lines: DataFrame) -> DataFrame:
     wrong_length = F.size("fields") != F.size("header_fields")
     reason = F.when(wrong_length, "field_count").when(F.isnull("observed_at"), "bad_time")
-    return (
-        with_fields(data_lines(lines), SEPARATOR)
-        .withColumn("header_fields", split_fields("header", SEPARATOR))
-        .withColumn("observed_at", parse_time(F.get("fields", 0)))
-        .withColumn("reason", reason)
-    )
+    split = with_fields(data_lines(lines), SEPARATOR)
+    headed = with_costly_column(split, "header_fields", split_fields("header", SEPARATOR))
+    timed = with_costly_column(headed, "observed_at", parse_time(F.get("fields", 0)))
+    return timed.withColumn("reason", reason)
 
 
 def _after_time(fields: str) -> Column:

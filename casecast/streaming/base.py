@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,25 +52,31 @@ class StreamProcessor(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, table: DataFrame, batches: int = 3) -> DataFrame:
-        """Backfill: deliver a table's rows as arriving files, and consume them in several batches.
+    def replay(self, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+        """Backfill: consume the Parquet table at ``path`` as arriving files, in several batches.
 
-        The files are written once, so a replay that was stopped resumes like any other stream.
+        A table of many files is read where it lies. One of too few is first cut into smaller
+        files, just once, so that a replay that was stopped resumes like any other stream.
         """
-        deliveries = VersionedTable(self.spark, f"{self.folder}/deliveries")
-        rows_per_batch = math.ceil(table.count() / batches)
-        rows_per_core = math.ceil(rows_per_batch / self.spark.sparkContext.defaultParallelism)
-        rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_FILE_ROWS))
-        delivered = deliveries.write(table, version=0, maxRecordsPerFile=rows_per_file)
-        files_per_batch = math.ceil(len(delivered.inputFiles()) / batches)
-        reader = self.spark.readStream.schema(table.schema)
-        reader = reader.option("maxFilesPerTrigger", min(files_per_batch, _MAX_FILES_PER_BATCH))
-        return self.catch_up(reader.parquet(deliveries.versions()[0]))
+        table = self.spark.read.parquet(path)
+        deliveries = self.table("deliveries")
+        if deliveries.versions() or len(table.inputFiles()) < batches:
+            rows_per_file = self._rows_per_file(math.ceil(table.count() / batches))
+            table = deliveries.write(table.select(*columns), 0, maxRecordsPerFile=rows_per_file)
+            path = deliveries.versions()[0]
+        files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return self.catch_up(reader.schema(table.schema).parquet(path))
 
     def table(self, name: str) -> VersionedTable:
         """One of this processor's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
+    def _rows_per_file(self, rows_per_batch: int) -> int:
+        """Give each core a file of the batch, unless that would make the files tiny."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return math.ceil(rows_per_batch / max(1, min(cores, rows_per_batch // _MIN_FILE_ROWS)))
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession, wanted: bool) -> Iterator[None]:

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from casecast.operators.features import with_filled_mask
 from casecast.operators.panel import MODES, both_panels, survey_cells
 from casecast.operators.reports import with_report_day
-from casecast.plans.inputs import read_panel, read_reports, read_survey, read_updates
+from casecast.plans.inputs import read_panel, read_reports
 from casecast.plans.updates import ReportTable
 from casecast.schema import MASK, NUMBERS, TARGET
 from casecast.sources.lines import file_identity, read_lines
 from casecast.sources.report_exports import LoadedReports, load_reports
-from casecast.sources.tables import read_table
+from casecast.sources.tables import table_path
 from casecast.storage.workspace import output_folder
 from casecast.streaming.base import StreamProcessor
 
@@ -75,8 +75,13 @@ class ExportStream(StreamProcessor):
         )
         rejected = loaded.rejected.groupBy("file_id").agg(F.count("*").alias("n_rejected"))
         figures = ["n_accepted", "n_rejected", "first_day", "last_day", "new_cases"]
-        ledger = files.join(accepted, "file_id", "left").join(rejected, "file_id", "left")
-        self.table("ledger").write(ledger.select("file_id", "file_name", *figures).fillna(0), batch_id)
+        ledger = (
+            files.join(accepted, "file_id", "left")
+            .join(rejected, "file_id", "left")
+            .select("file_id", "file_name", *figures)
+            .fillna(0)
+        )
+        self.table("ledger").write(ledger, batch_id)
 
 
 class EnrichmentStream(StreamProcessor):
@@ -114,7 +119,7 @@ class UpsertStream(StreamProcessor):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self.reports.create(self._history)
-        return stream.writeStream.foreachBatch(self.reports.merge)
+        return stream.writeStream.foreachBatch(lambda updates, _: self.reports.merge(updates))
 
     def read(self) -> DataFrame:
         return self.reports.read()
@@ -123,13 +128,13 @@ class UpsertStream(StreamProcessor):
 def stream_survey_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep both daily panels current as readings arrive; late ones correct the padded days."""
     processor = PanelStream(spark, output_folder(spark, output, "panel-stream"))
-    return processor.replay(read_survey(spark, data_dir))
+    return processor.replay(table_path(data_dir, "mask_survey"))
 
 
 def stream_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each arriving report export once, and return the ledger of what the files brought."""
     processor = ExportStream(spark, output_folder(spark, output, "export-stream"))
-    return processor.replay(read_table(spark, data_dir, "report_files"))
+    return processor.replay(table_path(data_dir, "report_files"))
 
 
 def stream_enrich_updates(
@@ -138,7 +143,7 @@ def stream_enrich_updates(
     """Give each arriving update its survey value, writing it once although it may come again."""
     folder = output_folder(spark, output, "enrichment-stream")
     processor = EnrichmentStream(spark, folder, read_panel(spark, data_dir))
-    return processor.replay(read_updates(spark, data_dir))
+    return processor.replay(table_path(data_dir, "report_updates"))
 
 
 def stream_upsert_reports(
@@ -147,4 +152,4 @@ def stream_upsert_reports(
     """Keep the stored reports current from updates that come late, twice or out of order."""
     folder = output_folder(spark, output, "upsert-stream")
     processor = UpsertStream(spark, folder, read_reports(spark, data_dir))
-    return processor.replay(read_updates(spark, data_dir))
+    return processor.replay(table_path(data_dir, "report_updates"))

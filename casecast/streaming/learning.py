@@ -12,9 +12,9 @@ from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, RunStore, latest_run, next
 from casecast.ml.training import Examples, train_further
 from casecast.operators.features import Labels, with_filled_mask
 from casecast.operators.reports import with_report_day
-from casecast.plans.inputs import read_panel, read_runs, read_updates
+from casecast.plans.inputs import read_panel, read_runs
 from casecast.schema import NUMBERS, TARGET
-from casecast.sources.tables import literal_table
+from casecast.sources.tables import literal_table, table_path
 from casecast.storage.workspace import checkpoint, output_folder
 from casecast.streaming.base import StreamProcessor
 
@@ -55,8 +55,9 @@ class LearningStream(StreamProcessor):
         self._experiment = experiment
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = with_report_day(stream).select(*_UPDATE_KEY, "country_name", "report_day", *NUMBERS)
-        numeric = with_filled_mask(updates.dropDuplicates(list(_UPDATE_KEY)), self._panel)
+        kept = [*_UPDATE_KEY, "country_name", "report_day", *NUMBERS]
+        updates = with_report_day(stream).select(*kept).dropDuplicates(_UPDATE_KEY)
+        numeric = with_filled_mask(updates, self._panel)
         return numeric.writeStream.foreachBatch(self._learn)
 
     def read(self) -> DataFrame:
@@ -68,10 +69,10 @@ class LearningStream(StreamProcessor):
         parent, run_id = self._lineage(batch_id)
         model = parent.model.knowing(Labels.fit(updates))
         rows = model.encode(updates).where(model.can_score())
-        n_trained = rows.count()
-        tuned = train_further(model.regressor, Examples(rows, _UPDATE_KEY, TARGET), n_trained, SCHEDULE)
-        models = {"before": model.regressor, "after": tuned}
-        errors = with_predictions(rows, models).agg(*(Errors(TARGET, name).rmse() for name in models))
+        examples, n_trained = Examples(rows, _UPDATE_KEY, TARGET), rows.count()
+        tuned = train_further(model.regressor, examples, n_trained, SCHEDULE)
+        predicted = with_predictions(rows, {"before": model.regressor, "after": tuned})
+        errors = predicted.agg(Errors(TARGET, "before").rmse(), Errors(TARGET, "after").rmse())
         entry = (batch_id, parent.run_id, run_id, updates.count(), n_trained, *errors.first())
         self.store.save(replace(model, regressor=tuned), self._experiment, run_id)
         self.table("ledger").write(literal_table(self.spark, [entry], LEDGER_COLUMNS), batch_id)
@@ -96,4 +97,4 @@ def stream_online_training(
         return literal_table(spark, [], LEDGER_COLUMNS)
     folder, panel = output_folder(spark, output, "learning-stream"), read_panel(spark, data_dir)
     processor = LearningStream(spark, folder, latest, next_run_id(runs), panel, experiment)
-    return processor.replay(read_updates(spark, data_dir))
+    return processor.replay(table_path(data_dir, "report_updates"))

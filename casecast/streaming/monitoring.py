@@ -10,16 +10,18 @@ from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, latest_run
 from casecast.ml.scaling import scaler_table, scaling_statistics
 from casecast.operators.features import is_trainable, with_filled_mask
 from casecast.operators.reports import ROW_KEY, actual, with_report_day
-from casecast.operators.reshape import drop_columns, fill_missing
+from casecast.operators.reshape import fill_missing
 from casecast.operators.sampling import split_stable, training_rows
-from casecast.plans.inputs import read_panel, read_prediction_log, read_reports, read_runs
+from casecast.plans.inputs import read_panel, read_reports, read_runs
 from casecast.plans.prediction_logs import distinct_predictions
 from casecast.plans.stored_runs import PREDICTION_COLUMNS, predictions
-from casecast.schema import IDENTIFIERS, MEASURES
-from casecast.sources.tables import literal_table
+from casecast.schema import MEASURES, NUMBERS
+from casecast.sources.tables import literal_table, table_path
 from casecast.storage.workspace import cached, output_folder
 from casecast.streaming.base import StreamProcessor
 
+_REPORT_COLUMNS = ("row_id", "report_date", "country_name", *NUMBERS)
+
 
 class ScoringStream(StreamProcessor):
     """Appends a prediction for each arriving report, from a fixed run and a fixed panel."""
@@ -117,7 +119,7 @@ def stream_score_reports(
         return literal_table(spark, [], PREDICTION_COLUMNS)
     folder = output_folder(spark, output, "scoring-stream")
     processor = ScoringStream(spark, folder, run, read_panel(spark, data_dir))
-    return processor.replay(drop_columns(read_reports(spark, data_dir), IDENTIFIERS))
+    return processor.replay(table_path(data_dir, "case_reports"), _REPORT_COLUMNS)
 
 
 def stream_scaler_statistics(
@@ -125,7 +127,7 @@ def stream_scaler_statistics(
 ) -> DataFrame:
     """Keep the scaler's statistics current as reports arrive, without rereading the history."""
     processor = ScalerStream(spark, output_folder(spark, output, "scaler-stream"))
-    return processor.replay(drop_columns(read_reports(spark, data_dir), IDENTIFIERS))
+    return processor.replay(table_path(data_dir, "case_reports"), _REPORT_COLUMNS)
 
 
 def stream_running_r2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,4 +137,5 @@ def stream_running_r2(spark: SparkSession, data_dir: str, output: str | None = N
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     actuals = read_reports(spark, data_dir).select("row_id", actual())
     with cached(actuals.repartition(partitions, "row_id").sortWithinPartitions("row_id")) as fixed:
-        return RunningScoreStream(spark, folder, fixed).replay(read_prediction_log(spark, data_dir))
+        processor = RunningScoreStream(spark, folder, fixed)
+        return processor.replay(table_path(data_dir, "prediction_log"))

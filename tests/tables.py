@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All values, the corrupted ones too, are made up for tests."""
+"""Small tables full of odd rows. All values, corrupted ones too, are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -115,7 +115,8 @@ def _updates(chance):
     ]
     rows += chance.choices(rows, k=25)
     chance.shuffle(rows)
-    return _table(rows, [("update_id", pa.int64()), ("issued_at", pa.timestamp("us")), *REPORT_TYPES])
+    delivery = [("update_id", pa.int64()), ("issued_at", pa.timestamp("us"))]
+    return _table(rows, [*delivery, *REPORT_TYPES])
 
 
 def _survey(chance):
@@ -166,15 +167,15 @@ def _report_files(chance):
         place = [chance.choice(LOCATIONS), _time(chance), "", "7", "NA", chance.choice(COUNTRIES)]
         return [*place, "001", *chance.choices(names, k=7), chance.choice(levels), *numbers]
 
-    return _files(
-        [_file_text(chance, REPORT_FIELDS, [record() for _ in range(n)], ",") for n in (60, 0, 90, 1)]
-    )
+    contents = [[record() for _ in range(count)] for count in (60, 0, 90, 1)]
+    return _files([_file_text(chance, REPORT_FIELDS, records, ",") for records in contents])
 
 
 def _survey_files(chance):
     def text(countries, days, count):
         cells = NUMBER_TEXTS + JUNK_TEXTS + ["1;2"]
-        records = [[_time(chance, days), *chance.choices(cells, k=len(countries))] for _ in range(count)]
+        width = len(countries)
+        records = [[_time(chance, days), *chance.choices(cells, k=width)] for _ in range(count)]
         return _file_text(chance, ["DateTime", *countries], records, ";")
 
     return _files(

@@ -16,7 +16,7 @@ from casecast.ml.network import Inputs, Network, Scaler, predict
 from casecast.ml.regressor import Regressor
 from casecast.ml.resumable import ResumableTraining
 from casecast.ml.scaling import summarise
-from casecast.ml.training import Design, Examples, fit, fit_per_group
+from casecast.ml.training import Design, Examples, advance, fit, fit_per_group
 from casecast.operators.sampling import held_out_rows, split_by_chance, training_rows
 from casecast.sources.tables import literal_table
 from tests.support import r2
@@ -29,7 +29,8 @@ BRIEFLY = Schedule(epochs=2)
 @pytest.fixture
 def grid(spark):
     """``y = |a| + |b|`` over a symmetric grid, which no linear model can learn."""
-    points = spark.range(10_201).selectExpr("id", "id % 101 / 50 - 1 AS a", "id DIV 101 / 50 - 1 AS b")
+    axes = ["id % 101 / 50 - 1 AS a", "id DIV 101 / 50 - 1 AS b"]
+    points = spark.range(101 * 101).selectExpr("id", *axes)
     return split_by_chance(points.withColumn("y", F.abs("a") + F.abs("b")), ["id"])
 
 
@@ -52,7 +53,8 @@ def test_the_gradient_agrees_with_finite_differences():
     def loss(at):
         return Network(sizes, at).loss_and_gradient(inputs, targets)[0]
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(29)]
+    steps = 1e-6 * np.eye(len(parameters))
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     _, gradient = Network(sizes, parameters).loss_and_gradient(inputs, targets)
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
@@ -120,6 +122,18 @@ def test_many_shards_are_summed_in_a_tree_and_hold_every_row_once(spark, monkeyp
     }
 
 
+def test_losing_all_cached_shards_between_epochs_changes_nothing(spark, grid):
+    summary = summarise(training_rows(grid), ["a", "b", "y"])
+    start = DESIGN.learner(summary, "y", BRIEFLY.seed)
+    blocks = spark._jsc.sc().env().blockManager().master()
+    for learner in advance(start, examples(grid), summary.n_rows, BRIEFLY):
+        cached_ids = list(spark._jsc.getPersistentRDDs())
+        assert cached_ids
+        for cached_id in cached_ids:
+            blocks.removeRdd(cached_id, True)
+    assert learner.losses == fit(examples(grid), DESIGN, BRIEFLY).losses
+
+
 def test_groups_learn_from_their_own_rows_alone(grid):
     group = F.expr("if(a < 0, 0, 2)")
     (left,), (empty,), _ = fit_per_group(examples(grid), group, 3, [DESIGN], BRIEFLY)

@@ -122,7 +122,15 @@ def test_stored_indicators_read_as_named_ml_vectors(spark, awkward_dir, tmp_path
 
 @pytest.mark.parametrize(
     ("n_rows", "share", "n_test"),
-    [(0, 0.33, 0), (1, 0.33, 1), (8, 0.33, 3), (100, 0.33, 33), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)],
+    [
+        (0, 0.33, 0),
+        (1, 0.33, 1),
+        (8, 0.33, 3),
+        (100, 0.33, 33),
+        (100, 0.07, 7),
+        (9, 0, 0),
+        (9, 1, 9),
+    ],
 )
 def test_the_exact_split_takes_the_ceiling(spark, n_rows, share, n_test):
     split = sampling.split_exact(spark.range(n_rows), ["id"], share=share)

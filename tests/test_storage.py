@@ -38,7 +38,7 @@ def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
         table.read()
     table.write(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(9).where(F.when(F.col("id") < 8, True).otherwise(F.raise_error("stopped"))))
+        table.write(spark.range(9).where("if(id < 8, true, raise_error('stopped'))"))
     assert table.read().count() == 3
     table.write(spark.range(5))
     assert (table.read().count(), table.read(0).count(), table.read_all().count()) == (5, 3, 8)

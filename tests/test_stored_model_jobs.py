@@ -115,7 +115,8 @@ def test_fine_tuning_follows_adam_on_the_exact_gradient(spark, awkward_dir, tmp_
         {key: np.array(layer[key], complex) for key in ("weights", "bias")}
         for layer in model["layers"]
     ]
-    cells = [(part, at) for layer in layers for part in layer.values() for at in np.ndindex(part.shape)]
+    parts = [part for layer in layers for part in layer.values()]
+    cells = [(part, at) for part in parts for at in np.ndindex(part.shape)]
 
     def loss(side):
         return ((brute_force.forward(layers, inputs[side]) - actual[side]) ** 2).mean() / 2
@@ -140,7 +141,8 @@ def test_fine_tuning_follows_adam_on_the_exact_gradient(spark, awkward_dir, tmp_
     stored = RunStore(spark, tmp_path).latest("my_experiment")
     assert stored.run_id == 12
     assert list(stored.model.countries) == model["countries"]
-    assert stored.model.regressor.network.parameters == pytest.approx([p[at].real for p, at in cells])
+    tuned = [part[at].real for part, at in cells]
+    assert stored.model.regressor.network.parameters == pytest.approx(tuned)
 
 
 @pytest.mark.parametrize(

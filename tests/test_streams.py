@@ -55,7 +55,8 @@ def test_exports(awkward_dir, interrupted):
     processor = interrupted("report_files", ExportStream)
     loaded = processor.loaded()
     assert_same_rows(processor.read(), stated(awkward_dir, "stream_report_files"))
-    assert_same_rows(loaded.rejected.drop("file_name"), stated(awkward_dir, "rejected_report_lines"))
+    rejected = loaded.rejected.drop("file_name")
+    assert_same_rows(rejected, stated(awkward_dir, "rejected_report_lines"))
     accepted = loaded.accepted.drop("file_id", "line_no")
     assert_same_rows(accepted, stated(awkward_dir, "load_report_files"))
 
@@ -65,7 +66,8 @@ def test_exports_that_arrive_in_a_folder(spark, awkward_dir, tmp_path):
     (zero_bytes,) = (file for file in tmp_path.glob("*/*.csv") if not file.stat().st_size)
     ledger = ExportStream(spark, str(tmp_path / "stream")).catch_up(files)
     expected = stated(awkward_dir, "stream_report_files").drop_columns("file_id")
-    assert_same_rows(ledger.drop("file_id"), expected.filter(pc.field("file_name") != zero_bytes.name))
+    has_bytes = pc.field("file_name") != zero_bytes.name
+    assert_same_rows(ledger.drop("file_id"), expected.filter(has_bytes))
 
 
 def test_enrichment(spark, awkward_dir, interrupted):
@@ -90,6 +92,15 @@ def test_scaler(awkward_dir, interrupted):
     assert_same_rows(statistics, stated(awkward_dir, "stream_scaler_statistics"))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    read_reports(spark, awkward_dir).repartition(6).write.parquet(str(tmp_path / "reports"))
+    processor = ScalerStream(spark, str(tmp_path / "stream"))
+    statistics = processor.replay(str(tmp_path / "reports"))
+    assert_same_rows(statistics, stated(awkward_dir, "stream_scaler_statistics"))
+    assert len(processor.table("statistics").versions()) == 3
+    assert not processor.table("deliveries").versions()
+
+
 def test_running_scores(spark, awkward_dir, interrupted):
     actuals = read_reports(spark, awkward_dir).select("row_id", actual())
     scores = interrupted("prediction_log", RunningScoreStream, actuals).read()

@@ -70,7 +70,7 @@ def test_the_saved_chained_model_takes_unscaled_rows(spark, small_dir, tmp_path)
 def test_training_stops_when_the_loss_stalls(spark, small_dir):
     result = training.fit_chained_until_converged(spark, small_dir).first()
     losses = result.losses
-    stalled = [loss > min(losses[:epoch], default=math.inf) - 1e-4 for epoch, loss in enumerate(losses)]
+    stalled = [loss > min([math.inf, *losses[:epoch]]) - 1e-4 for epoch, loss in enumerate(losses)]
     stops = [end for end in range(11, len(losses) + 1) if all(stalled[end - 11 : end])]
     assert result.epochs_run == len(losses) == min(stops, default=500)
     assert losses[-1] < losses[0]
@@ -81,7 +81,8 @@ def test_training_stops_when_the_loss_stalls(spark, small_dir):
 def test_a_stored_one_hot_run_scores_raw_reports_on_its_own(spark, medium_dir, tmp_path):
     result = by_row(training.train_store_reload_score(spark, medium_dir, tmp_path))
     assert_scored(result, brute_force.prepared(medium_dir))
-    assert np.allclose(result.squared_error, (result.actual - result.prediction) ** 2, equal_nan=True)
+    errors = result.actual - result.prediction
+    assert np.allclose(result.squared_error, errors**2, equal_nan=True)
 
     run = RunStore(spark, tmp_path).latest("my_experiment")
     described = stated(medium_dir, "prepare_one_hot_features").to_pandas()
@@ -110,11 +111,12 @@ def test_exports_are_taken_to_a_score(spark, medium_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "casecast"):
         result = exports.files_to_model_score(spark, medium_dir, tmp_path).first()
     prepared = stated(medium_dir, "files_to_prepared_table").to_pandas()
+    readings = stated(medium_dir, "load_survey_files").to_pandas()
     n_labelled = len(prepared.dropna(subset=list(LABELS)))
     n_test = math.ceil(33 * n_labelled / 100)
     written = VersionedTable(spark, tmp_path / "predictions").read().toPandas()
     assert result.asDict() == {
-        "survey_days": stated(medium_dir, "load_survey_files").to_pandas().observed_at.dt.date.nunique(),
+        "survey_days": readings.observed_at.dt.date.nunique(),
         "panel_rows": stated(medium_dir, "survey_files_to_panel").num_rows,
         "prepared_rows": len(prepared),
         "rejected_lines": stated(medium_dir, "rejected_report_lines").num_rows,
