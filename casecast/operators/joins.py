@@ -23,12 +23,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for a broadcast join if it measures small, else for a shuffle join.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data for a shuffle join.
 
+    Left alone, Spark judges by compressed file sizes and will broadcast many millions of rows.
     In a shuffle join, adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return rows.hint("merge")
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if it measures small, else for a shuffle join."""
+    return F.broadcast(stored) if fits_broadcast(stored) else never_broadcast(stored)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

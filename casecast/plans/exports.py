@@ -13,6 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.concurrency import concurrently
 from casecast.functions.errors import Errors
 from casecast.functions.hashing import with_chance
 from casecast.ml.learner import Schedule
@@ -50,14 +51,20 @@ class PreparedExports:
 
 def read_survey_exports(spark: SparkSession, survey: Exports, output: str) -> DataFrame:
     """The typed readings of survey exports; the rejected lines are stored below ``output``."""
-    return _accepted_readings(read_lines(spark, survey), output).where(F.isnotnull("country"))
+    lines = read_lines(spark, survey)
+    _quarantine_survey_lines(lines, output)
+    return survey_exports.readings(lines).where(F.isnotnull("country"))
 
 
 def store_survey_panel(spark: SparkSession, survey: Exports, output: str) -> tuple[DataFrame, int]:
     """Store the padded panel of survey exports; return it and its number of observed days."""
     lines = read_lines(spark, survey)
-    countries = survey_exports.named_countries(lines)
-    panel, observed_days = panel_from_readings(_accepted_readings(lines, output), countries)
+    readings, countries = survey_exports.readings(lines), survey_exports.named_countries(lines)
+    (panel, observed_days), _ = concurrently(
+        spark,
+        lambda: panel_from_readings(readings, countries),
+        lambda: _quarantine_survey_lines(lines, output),
+    )
     return VersionedTable(spark, f"{output}/panel").write(panel), observed_days
 
 
@@ -79,9 +86,10 @@ def prepare_exports(
         encoded = Labels.fit(dated).encode(with_filled_mask(dated, broadcast_if_small(panel)))
         table = VersionedTable(spark, f"{output}/prepared")
         rows = table.write(encoded.select(*LINE_KEY, *LOCATION_DAY, TARGET, *FEATURES))
-    accepted, rejected, written = loaded.accepted.count(), loaded.rejected.count(), rows.count()
+    tables = (loaded.accepted, loaded.rejected, rows, panel)
+    accepted, rejected, written, panel_rows = concurrently(spark, *(each.count for each in tables))
     log.info("report lines: %d accepted, %d rejected, %d written", accepted, rejected, written)
-    return PreparedExports(rows, survey_days, panel.count(), written, rejected)
+    return PreparedExports(rows, survey_days, panel_rows, written, rejected)
 
 
 def score_exports(
@@ -201,10 +209,9 @@ def files_to_model_score(
     return score_exports(spark, reports, survey, folder, seed)
 
 
-def _accepted_readings(lines: DataFrame, output: str) -> DataFrame:
+def _quarantine_survey_lines(lines: DataFrame, output: str) -> None:
     quarantine = VersionedTable(lines.sparkSession, f"{output}/rejected_survey_lines")
     quarantine.write(survey_exports.rejected_lines(lines))
-    return survey_exports.readings(lines)
 
 
 def _report_files(spark: SparkSession, data_dir: str) -> DataFrame:

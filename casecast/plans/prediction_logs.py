@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casecast.functions.errors import Errors, squared_error
 from casecast.functions.numbers import nan_to_null
 from casecast.functions.times import parse_day
-from casecast.operators.joins import align
+from casecast.operators.joins import align, never_broadcast
 from casecast.operators.merging import latest_per_key
 from casecast.operators.ranking import top_per_group
 from casecast.operators.reports import ROW_KEY, actual
@@ -34,7 +34,7 @@ def r2_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run's sums of squares and R2, over the rows that still exist."""
     actuals = read_reports(spark, data_dir).select("row_id", actual())
     predictions = distinct_predictions(read_prediction_log(spark, data_dir))
-    pairs = predictions.join(actuals, "row_id", "left")
+    pairs = predictions.join(never_broadcast(actuals), "row_id", "left")
     errors = Errors()
     return pairs.groupBy("run_id").agg(
         errors.count().alias("n_pairs"),
@@ -50,7 +50,7 @@ def largest_errors(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
     origin = ["location_key", "report_date"]
     reports = read_reports(spark, data_dir).select("row_id", *origin, actual())
     predictions = distinct_predictions(read_prediction_log(spark, data_dir)).drop("scored_at")
-    pairs = checkpoint(predictions.where(F.isnotnull("prediction")).join(reports, "row_id"))
+    pairs = checkpoint(predictions.dropna().join(never_broadcast(reports), "row_id"))
     worst_first = [F.abs(F.col("actual") - F.col("prediction")).desc(), "row_id"]
     worst = top_per_group(pairs, ["run_id"], worst_first, count, "place")
     return worst.join(pairs.groupBy("run_id").agg(Errors().residual_ss()), "run_id").select(

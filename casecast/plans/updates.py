@@ -1,8 +1,11 @@
 """Jobs that keep stored tables current when corrections and new days are delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.concurrency import concurrently
 from casecast.operators.features import Labels, with_filled_mask
 from casecast.operators.merging import upsert_with_previous
 from casecast.operators.reports import (
@@ -30,13 +33,19 @@ class ReportTable:
 
     def create(self, history: DataFrame) -> None:
         """Store the history, unless that has been done before."""
-        self._undated_history.write(undated_reports(history), version=0)
-        self._current.create(history_versions(history))
+        concurrently(
+            history.sparkSession,
+            lambda: self._current.create(history_versions(history)),
+            lambda: self._undated_history.write(undated_reports(history), version=0),
+        )
 
     def merge(self, updates: DataFrame) -> None:
         """Insert and replace rows. Updates may come in any order, and more than once."""
-        self._undated_updates.write(undated_reports(updates))
-        self._current.merge(update_versions(updates))
+        concurrently(
+            updates.sparkSession,
+            lambda: self._current.merge(update_versions(updates)),
+            lambda: self._undated_updates.write(undated_reports(updates)),
+        )
 
     def compact(self) -> None:
         """Fold the merged updates into one plain table, which is the cheapest to read."""
@@ -102,7 +111,7 @@ class TrainingTable:
         return Labels.fit(reports).encode(with_filled_mask(reports, self._panel))
 
 
-def _as_before(names: list[str] | tuple[str, ...]) -> Column:
+def _as_before(names: Sequence[str]) -> Column:
     previous = F.struct(*(F.col("previous")[name].alias(name) for name in names))
     return F.struct(*names).eqNullSafe(previous)
 

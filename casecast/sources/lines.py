@@ -18,6 +18,7 @@ Exports = str | DataFrame
 
 LINE_KEY = ("file_id", "line_no")
 
+LARGE_FILE_BYTES = 8 * 2**20
 _LINES_PER_CHUNK = 256
 
 
@@ -45,15 +46,22 @@ def file_identity(uri: str) -> tuple[Column, Column]:
 
 
 def _lines_of_table(files: DataFrame) -> DataFrame:
+    """Only the lines of a large file are shuffled, so that it doesn't hold up a single task."""
+    chunk = ("file_id", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    of_small_files = use_all_cores(_split_into_lines(files.where(~is_large)), *chunk)
+    return of_small_files.union(_split_into_lines(files.where(is_large)).repartition(*chunk))
+
+
+def _split_into_lines(files: DataFrame) -> DataFrame:
     texts = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
     numbered = F.posexplode("texts").alias("line_no", "line_text")
-    lines = (
+    return (
         files.withColumn("texts", texts)
         .withColumn("header", F.get("texts", 0))
         .select("file_id", "file_name", "header", numbered)
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
     )
-    return use_all_cores(lines, "file_id", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
 
 
 def _lines_of_folder(spark: SparkSession, uri: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all stream processors share: their folder, their start, and the replay of a table."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from casecast.storage.versioned import VersionedTable
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query takes its state store from the session as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 _MIN_FILE_ROWS = 20_000
 _MAX_FILES_PER_BATCH = 10_000
 
@@ -44,7 +48,7 @@ class StreamProcessor(ABC):
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_on_disk(stream.sparkSession, self.remembers_keys):
+        with _STARTING, _state_on_disk(stream.sparkSession, self.remembers_keys):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from casecast.functions.times import hour_start
 from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, latest_run
 from casecast.ml.scaling import scaler_table, scaling_statistics
 from casecast.operators.features import is_trainable, with_filled_mask
+from casecast.operators.joins import never_broadcast
 from casecast.operators.reports import ROW_KEY, actual, with_report_day
 from casecast.operators.reshape import fill_missing
 from casecast.operators.sampling import split_stable, training_rows
@@ -75,7 +76,7 @@ class RunningScoreStream(StreamProcessor):
         errors = Errors()
         hourly = (
             distinct_predictions(stream.dropna(subset=["prediction"]))
-            .join(self._actuals, "row_id")
+            .join(never_broadcast(self._actuals), "row_id")
             .groupBy("run_id", hour_start("scored_at").alias("hour_start"))
             .agg(
                 errors.count().alias("n_pairs"),

@@ -49,7 +49,7 @@ def assert_same_rows(result, expected, tolerance=1e-9):
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
 
     if isinstance(expected, pa.Table):
-        assert result.columns == expected.column_names
+        assert result.schema.names == expected.schema.names
     found, wanted = rows_of(result), rows_of(expected)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):

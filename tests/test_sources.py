@@ -41,6 +41,18 @@ def test_lines_keep_their_numbers_across_the_splits_of_a_large_file(spark, tmp_p
     assert_same_rows(numbered.drop("file_id"), expected)
 
 
+def test_a_large_file_in_a_table_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr("casecast.sources.lines.LARGE_FILE_BYTES", 1000)
+    text = "repeat('line\\n', if(id = 0, 5000, 2)) AS file_text"
+    files = spark.range(100, numPartitions=100).selectExpr("id AS file_id", "'' AS file_name", text)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = read_lines(spark, files).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    large = lines[lines.file_id == 0]
+    assert len(lines) == 5001 + 99 * 3
+    assert sorted(large.line_no) == list(range(1, 5002))
+    assert large.task.nunique() > 4
+
+
 def test_only_empty_fields_are_missing_and_codes_keep_their_zeros(spark, tmp_path):
     file = tmp_path / "reports.csv"
     file.write_text('key,date,3166-1,code,cases\nNA,2020-03-08,"a, ""b""",01,5\nFR,,"",,\n')

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casecast.catalog import jobs
@@ -9,11 +11,27 @@ from tests.support import assert_same_rows, stated
 STATED_JOBS = [name for name in jobs() if name in statement_texts()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures of the selected cases' results. Such small jobs use few cores, so several overlap."""
+
+    def run(name, data_dir):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(jobs()[name](spark, data_dir), stated(data_dir, name))
+def test_job_matches_its_statement(results, request, name, tables):
+    assert_same_rows(results[name, tables].result(), stated(request.getfixturevalue(tables), name))
 
 
 def test_every_statement_serves_a_job():
