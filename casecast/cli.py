@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        sys.stdout.write("".join(f"{name:36}{summary}\n" for name, summary in summaries.items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("casecast").setLevel(logging.INFO)

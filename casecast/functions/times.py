@@ -1,5 +1,7 @@
 """Strict parsing and formatting of times. No result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,17 @@ def hour_start(time: ColumnOrName) -> Column:
 def date_key(day: ColumnOrName) -> Column:
     """A day as ``yyyyMMdd`` text, which sorts as the days do."""
     return F.replace(column(day).cast("string"), F.lit("-"))
+
+
+def key_of_day(day: date) -> str:
+    """:func:`date_key` for a Python date."""
+    return day.isoformat().replace("-", "")
+
+
+def day_of_key(key: str) -> date | None:
+    """The day that has exactly this key, if there is one."""
+    try:
+        day = date.fromisoformat(key)
+    except ValueError:
+        return None
+    return day if key_of_day(day) == key else None

@@ -49,17 +49,17 @@ class Scaler:
         """The scaler that leaves every input as it is."""
         return cls(inputs, np.zeros(len(inputs.names)), np.ones(len(inputs.names)))
 
-    def standardise(self, values: np.ndarray) -> np.ndarray:
+    def standardise(self, values: np.ndarray, dtype: type = np.float64) -> np.ndarray:
         """Turn rows of ``inputs.columns`` into rows of standardised network inputs."""
-        if self.inputs.positions:
-            width = len(self.inputs.numeric)
-            positions = values[:, width:]
-            rows, groups = np.nonzero(~np.isnan(positions))
-            dense = np.zeros((len(values), len(self.means)))
-            dense[:, :width] = values[:, :width]
-            dense[rows, width + positions[rows, groups].astype(int)] = 1
-            values = dense
-        return (values - self.means) / self.scales
+        width = len(self.inputs.numeric)
+        scaled = np.empty((len(values), len(self.means)), dtype, order="F")
+        scaled[:, :width] = (values[:, :width] - self.means[:width]) / self.scales[:width]
+        if self.inputs.indicators:
+            scaled[:, width:] = -self.means[width:] / self.scales[width:]
+            rows, groups = np.nonzero(~np.isnan(values[:, width:]))
+            ones = width + values[rows, width + groups].astype(int)
+            scaled[rows, ones] = (1 - self.means[ones]) / self.scales[ones]
+        return scaled
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,15 +103,18 @@ class Network:
         if len(self.parameters) != sum((n + 1) * m for n, m in pairwise(self.sizes)):
             raise ValueError(f"{len(self.parameters)} parameters don't fit layers {self.sizes}")
 
-    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each layer's weights and bias, as views of ``parameters``."""
-        layers, start = [], 0
+    def matrices(self) -> list[np.ndarray]:
+        """Each layer's weights with its bias as a last row, as views of ``parameters``."""
+        matrices, start = [], 0
         for n_in, n_out in pairwise(self.sizes):
             end = start + (n_in + 1) * n_out
-            both = self.parameters[start:end].reshape(n_in + 1, n_out)
-            layers.append((both[:-1], both[-1]))
+            matrices.append(self.parameters[start:end].reshape(n_in + 1, n_out))
             start = end
-        return layers
+        return matrices
+
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weights and bias, as views of ``parameters``."""
+        return [(matrix[:-1], matrix[-1]) for matrix in self.matrices()]
 
     def rescaled(self, shift: float, factor: float) -> "Network":
         """The network whose output is ``shift + factor`` times this one's."""
@@ -121,32 +124,40 @@ class Network:
         bias[:] = shift + factor * bias
         return result
 
-    def activations(self, inputs: np.ndarray) -> list[np.ndarray]:
-        """The inputs and every layer's outputs, for a matrix with one row per example."""
-        outputs = [inputs]
-        for weights, bias in self.layers():
-            if len(outputs) > 1:
-                np.maximum(outputs[-1], 0, out=outputs[-1])
-            outputs.append(outputs[-1] @ weights)
-            outputs[-1] += bias
-        return outputs
+    def outputs(self, inputs: np.ndarray) -> np.ndarray:
+        """The output for each row of standardised inputs."""
+        return self._activations(inputs)[-1][0]
 
     def loss_and_gradient(
         self, inputs: np.ndarray, targets: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """Half the sum of squared errors, and its gradient by the parameters."""
-        outputs = self.activations(inputs)
-        delta = outputs.pop() - targets[:, None]
-        loss = float(delta[:, 0] @ delta[:, 0]) / 2
+        activations = self._activations(inputs)
+        delta = activations.pop() - targets
+        loss = float(delta[0] @ delta[0]) / 2
         parts = []
-        for weights, _ in reversed(self.layers()):
-            below = outputs.pop()
-            parts += [delta.sum(axis=0), (below.T @ delta).ravel()]
-            if outputs:
-                delta = delta @ weights.T
-                delta *= below > 0
+        for matrix in reversed(self.matrices()):
+            below = activations.pop()
+            parts.append((below @ delta.T).ravel())
+            if activations:
+                delta = matrix[:-1] @ delta
+                delta *= below[:-1] > 0
         return loss, np.concatenate(parts[::-1])
 
+    def _activations(self, inputs: np.ndarray) -> list[np.ndarray]:
+        """What enters each layer, and then the output, with one column per example.
+
+        A last row of ones meets the bias, so that a layer is a single matrix product.
+        """
+        *hidden, last = self.matrices()
+        entering = [np.ones((size + 1, len(inputs)), inputs.dtype) for size in self.sizes[:-1]]
+        entering[0][:-1] = inputs.T
+        zeros = np.zeros(len(inputs), inputs.dtype)
+        for matrix, (below, above) in zip(hidden, pairwise(entering)):
+            np.matmul(matrix.T, below, out=above[:-1])
+            np.maximum(above, zeros, out=above)
+        return [*entering, last.T @ entering[-1]]
+
 
 def blocks(values: np.ndarray, size: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
     """Consecutive runs of at most ``size`` rows."""
@@ -156,7 +167,7 @@ def blocks(values: np.ndarray, size: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
 def predict(scaler: Scaler, network: Network, values: np.ndarray) -> np.ndarray:
     """The network's output for unscaled rows."""
     padded = np.pad(values, ((0, -len(values) % _BLOCK_ROWS), (0, 0)), mode="edge")
-    outputs = [network.activations(scaler.standardise(block))[-1] for block in blocks(padded)]
+    outputs = [network.outputs(scaler.standardise(block)) for block in blocks(padded)]
     return np.ravel(outputs)[: len(values)]
 
 

@@ -1,11 +1,11 @@
 """A model together with its vocabularies: the form in which runs are stored and applied."""
 
 from dataclasses import dataclass, replace
-from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from casecast.functions.times import day_of_key, key_of_day
 from casecast.ml.network import Inputs, Network, Scaler
 from casecast.ml.regressor import Regressor
 from casecast.operators.encoding import Vocabulary
@@ -33,12 +33,12 @@ class StoredModel:
 
     regressor: Regressor
     countries: tuple[str, ...]
-    days: tuple[date, ...]
+    date_keys: tuple[str, ...]
 
     @classmethod
     def of(cls, regressor: Regressor, labels: Labels) -> "StoredModel":
         """Bundle a fitted model with the vocabularies that its rows were encoded with."""
-        return cls(regressor, labels.countries.values, labels.days.values)
+        return cls(regressor, labels.countries.values, tuple(map(key_of_day, labels.days.values)))
 
     @classmethod
     def from_struct(cls, stored: Row) -> "StoredModel":
@@ -49,8 +49,7 @@ class StoredModel:
         inputs = Inputs(numeric, POSITIONS if indicators else (), indicators)
         scaler = Scaler(inputs, np.array(means), np.array(scales))
         network = Network.from_layers([(layer.weights, layer.bias) for layer in stored.layers])
-        days = tuple(map(date.fromisoformat, stored.date_keys))
-        return cls(Regressor(scaler, network), tuple(stored.countries), days)
+        return cls(Regressor(scaler, network), tuple(stored.countries), tuple(stored.date_keys))
 
     def to_struct(self) -> dict:
         """This model as a value of ``STORED_MODEL_TYPE``."""
@@ -60,7 +59,7 @@ class StoredModel:
         return {
             "inputs": list(zip(self.inputs.names, scaler.means.tolist(), scaler.scales.tolist())),
             "countries": self.countries,
-            "date_keys": [day.isoformat().replace("-", "") for day in self.days],
+            "date_keys": self.date_keys,
             "layers": [(w.tolist(), bias.tolist()) for w, bias in self.regressor.network.layers()],
         }
 
@@ -72,7 +71,8 @@ class StoredModel:
     def labels(self, spark: SparkSession) -> Labels:
         """The model's own vocabularies."""
         countries = Vocabulary.of(spark, self.countries, "string")
-        return Labels(countries, Vocabulary.of(spark, self.days, "date"))
+        days = [day_of_key(key) for key in self.date_keys]
+        return Labels(countries, Vocabulary.of(spark, days, "date"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the labels, and any indicator positions, by the model's own vocabularies."""
@@ -91,8 +91,9 @@ class StoredModel:
         """
         if self.inputs.positions:
             return self
+        seen = StoredModel.of(self.regressor, labels)
         return replace(
             self,
-            countries=tuple(dict.fromkeys(self.countries + labels.countries.values)),
-            days=tuple(dict.fromkeys(self.days + labels.days.values)),
+            countries=tuple(dict.fromkeys(self.countries + seen.countries)),
+            date_keys=tuple(dict.fromkeys(self.date_keys + seen.date_keys)),
         )

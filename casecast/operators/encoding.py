@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.functions.columns import ColumnOrName, column, other_columns
+from casecast.functions.times import key_of_day
 from casecast.operators.joins import broadcast_if_small, left_lookup
 from casecast.operators.ranking import with_position
 from casecast.sources.tables import literal_table
@@ -89,7 +90,7 @@ def _sorted(values: Iterable) -> list:
 
 def indicator_name(prefix: str, value: Any) -> str:
     """``<prefix>_<value>``, with a day written as ``yyyyMMdd``."""
-    text = value.isoformat().replace("-", "") if type(value) is date else value
+    text = key_of_day(value) if type(value) is date else value
     return f"{prefix}_{text}"
 
 

@@ -77,13 +77,23 @@ def store_reports(spark: SparkSession, reports: Exports, output: str) -> LoadedR
 def prepare_exports(
     spark: SparkSession, reports: Exports, survey: Exports, output: str
 ) -> PreparedExports:
-    """Go from both kinds of export to a stored, label-encoded training table."""
-    with _timed("survey preparation"):
-        panel, survey_days = store_survey_panel(spark, survey, output)
-    with _timed("report preparation"):
+    """Go from both kinds of export to a stored, label-encoded training table.
+
+    The survey is prepared while the reports are loaded, so the two logged times overlap.
+    """
+
+    @_timed("survey preparation")
+    def prepare_survey() -> tuple[DataFrame, int]:
+        return store_survey_panel(spark, survey, output)
+
+    def load_reports() -> tuple[LoadedReports, Labels]:
         loaded = store_reports(spark, reports, output)
+        return loaded, Labels.fit(with_report_day(loaded.accepted))
+
+    with _timed("report preparation"):
+        (panel, survey_days), (loaded, labels) = concurrently(spark, prepare_survey, load_reports)
         dated = with_report_day(loaded.accepted)
-        encoded = Labels.fit(dated).encode(with_filled_mask(dated, broadcast_if_small(panel)))
+        encoded = labels.encode(with_filled_mask(dated, broadcast_if_small(panel)))
         table = VersionedTable(spark, f"{output}/prepared")
         rows = table.write(encoded.select(*LINE_KEY, *LOCATION_DAY, TARGET, *FEATURES))
     tables = (loaded.accepted, loaded.rejected, rows, panel)

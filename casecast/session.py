@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression costs more than many small stages do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat many stages, whose compiled code would fall out of the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop its own checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -58,8 +58,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot = self._snapshots.read()
         folded = self._snapshot_revision()
+        snapshot = self._snapshots.read(folded)
         pending = self.revision() - folded
         if not pending:
             return snapshot

@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -19,19 +22,22 @@ def shared_folder(spark: SparkSession) -> str:
     temporary one, which goes away with the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
-                )
-            folder = tempfile.mkdtemp(prefix="casecast-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            folder = named or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="casecast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder that the caller chose for a job's output, or else a fresh shared one."""
     if output is not None:

@@ -3,8 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from casecast.session import session_builder
 from tests import tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -14,16 +14,14 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, whose Python workers cannot import the package."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

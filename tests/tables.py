@@ -193,11 +193,12 @@ def _model(chance, inputs, hidden_layers):
         return [chance.uniform(-1, 1) for _ in range(count)]
 
     known = sorted({name for name in COUNTRIES if name is not None})
+    keys = [day.replace("-", "") for day in DAYS]
     means = dict.fromkeys(FEATURES, 9.0) | {"population": 1e9}
     return {
         "inputs": [{"name": name, "mean": means[name], "scale": 30.0} for name in inputs],
         "countries": chance.sample(known, len(known) - 1),
-        "date_keys": [day.replace("-", "") for day in chance.sample(DAYS, len(DAYS) - 1)],
+        "date_keys": ["20200230", *chance.sample(keys, len(keys) - 1), DAYS[0]],
         "layers": [
             {"weights": [numbers(n_out) for _ in range(n_in)], "bias": numbers(n_out)}
             for n_in, n_out in pairwise([len(inputs), *hidden_layers, 1])
