@@ -1,6 +1,8 @@
-"""Safe handling of column names that come from data, such as ``st. orvane``."""
+"""Building columns from lists, and from names that come from data, such as ``st. orvane``."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def column(source: ColumnOrName) -> Column:
     return F.expr(quoted(source)) if isinstance(source, str) else source
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
 def item_at(items: Sequence, place: ColumnOrName) -> Column:
     """The item of a short Python list at each row's 0-based ``place``."""
     return F.get(F.lit(list(items)), column(place))

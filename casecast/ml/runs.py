@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casecast.functions.columns import all_of
 from casecast.functions.times import date_key
 from casecast.ml.stored import STORED_MODEL_TYPE, StoredModel
 from casecast.schema import LABELS
@@ -60,11 +61,8 @@ def known_to_all(runs: DataFrame) -> Column:
         for label, vocabulary in zip(LABELS, (set(model.countries), set(model.date_keys))):
             if label in taken:
                 shared[label] = shared.get(label, vocabulary) & vocabulary
-    condition = F.lit(True)
-    for label, value in zip(LABELS, (F.col("country_name"), date_key("report_day"))):
-        if label in shared:
-            condition &= value.isin(sorted(shared[label]))
-    return condition
+    values = dict(zip(LABELS, (F.col("country_name"), date_key("report_day"))))
+    return all_of(values[label].isin(sorted(known)) for label, known in shared.items())
 
 
 def describe_runs(runs: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from casecast.functions.columns import ColumnOrName, column, other_columns
 from casecast.functions.times import key_of_day
-from casecast.operators.joins import broadcast_if_small, left_lookup
+from casecast.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    left_lookup,
+    never_broadcast,
+)
 from casecast.operators.ranking import with_position
 from casecast.sources.tables import literal_table
 
@@ -31,8 +36,10 @@ class Vocabulary:
         """The vocabulary of the given values, in the given order."""
         pairs = [(value, label) for label, value in enumerate(values)]
         table = literal_table(spark, pairs, f"value {data_type}, label bigint")
-        is_small = len(values) <= MAX_LISTED_VALUES
-        return cls(F.broadcast(table) if is_small else table, len(values), tuple(values))
+        text_bytes = sum(len(value.encode()) for value in values if isinstance(value, str))
+        is_small = len(values) <= MAX_LISTED_VALUES and text_bytes <= BROADCAST_LIMIT_BYTES
+        marked = F.broadcast(table) if is_small else never_broadcast(table)
+        return cls(marked, len(values), tuple(values))
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> "Vocabulary":
@@ -114,7 +121,8 @@ def one_hot_vector(positions: Sequence[str], size: int) -> Column:
     The struct is laid out as Spark ML stores its vectors, so once it is in Parquet it can be
     read with the type ``VectorUDT``.
     """
-    indices = F.array_except(F.array(*map(column, positions)), F.array(F.lit(None)))
+    places = map(column, positions)
+    indices = F.concat(*(F.array_repeat(place, place.isNotNull().cast("int")) for place in places))
     return F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),

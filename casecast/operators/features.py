@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.concurrency import concurrently
+from casecast.functions.columns import all_of
 from casecast.functions.times import date_key
 from casecast.operators.encoding import Vocabulary, fit_vocabularies, indicator_name
 from casecast.operators.joins import as_lookup, left_lookup
@@ -37,10 +38,7 @@ def numeric_reports(reports: DataFrame, panel: DataFrame) -> DataFrame:
 
 def has_labels(labels: Sequence[str] = LABELS) -> Column:
     """Whether a row has all of the given labels, as a model that takes them requires."""
-    condition = F.lit(True)
-    for label in labels:
-        condition &= F.col(label).isNotNull()
-    return condition
+    return all_of(F.isnotnull(label) for label in labels)
 
 
 def is_trainable() -> Column:

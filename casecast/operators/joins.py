@@ -26,7 +26,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a table that grows with the data for a shuffle join.
 
-    Left alone, Spark judges by compressed file sizes and will broadcast many millions of rows.
+    Left alone, Spark goes by compressed file sizes and will broadcast many millions of rows.
     In a shuffle join, adaptive execution splits the partitions of hot keys.
     """
     return rows.hint("merge")

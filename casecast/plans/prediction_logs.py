@@ -1,4 +1,4 @@
-"""Jobs that judge earlier runs by the predictions they logged."""
+"""Jobs that score earlier runs by the predictions they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -142,8 +142,8 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each text column has, to choose how to encode it or to drop it."""
 
     def figures(text: Column) -> list[Column]:
-        # The sketch ignores empty text, which is a value here; a prefix keeps it.
-        sketch = F.hll_sketch_agg(F.concat(F.lit("="), text), _SKETCH_REGISTER_BITS)
+        # The sketch would ignore empty text, which is a value here, but not its hash.
+        sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _SKETCH_REGISTER_BITS)
         return [
             F.count_if(text.isNull()).alias("n_null"),
             F.hll_sketch_estimate(sketch).alias("approx_distinct"),

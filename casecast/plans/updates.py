@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.concurrency import concurrently
+from casecast.functions.columns import all_of
 from casecast.operators.features import Labels, with_filled_mask
 from casecast.operators.merging import upsert_with_previous
 from casecast.operators.reports import (
@@ -14,6 +15,7 @@ from casecast.operators.reports import (
     undated_reports,
     update_versions,
 )
+from casecast.operators.reshape import with_costly_column
 from casecast.plans.inputs import read_panel, read_reports, read_updates
 from casecast.schema import FEATURES, LOCATION_DAY, TARGET
 from casecast.storage.keyed import KeyedTable
@@ -94,10 +96,12 @@ class TrainingTable:
             .when(_as_before(_VALUES), "unchanged")
             .otherwise("updated")
         )
+        has_other_values = F.col("change_type") != "unchanged"
+        has_other_source = ~_as_before(PRECEDENCE)
         with cached(upsert_with_previous(stored, changes, LOCATION_DAY, PRECEDENCE)) as reports:
-            stamp = {"change_type": change_type, "revision": F.lit(revision)}
-            changed = self._prepare(reports).where(~_as_before([*_VALUES, *PRECEDENCE]))
-            self._table.merge(changed.withColumns(stamp).drop("previous"))
+            prepared = with_costly_column(self._prepare(reports), "change_type", change_type)
+            changed = prepared.where(has_other_values | has_other_source)
+            self._table.merge(changed.withColumn("revision", F.lit(revision)).drop("previous"))
         this_time = F.when(F.col("revision") == revision, F.col("change_type"))
         return self._table.read().select(
             *LOCATION_DAY, this_time.otherwise("unchanged").alias("change_type"), *_VALUES
@@ -112,8 +116,7 @@ class TrainingTable:
 
 
 def _as_before(names: Sequence[str]) -> Column:
-    previous = F.struct(*(F.col("previous")[name].alias(name) for name in names))
-    return F.struct(*names).eqNullSafe(previous)
+    return all_of(F.col(name).eqNullSafe(F.col("previous")[name]) for name in names)
 
 
 def upsert_report_updates(
