@@ -134,12 +134,13 @@ def test_losing_all_cached_shards_between_epochs_changes_nothing(spark, grid):
     assert learner.losses == fit(examples(grid), DESIGN, BRIEFLY).losses
 
 
-def test_groups_learn_from_their_own_rows_alone(grid):
+def test_groups_learn_from_their_own_rows_alone(grid, caplog):
     group = F.expr("if(a < 0, 0, 2)")
     (left,), (empty,), _ = fit_per_group(examples(grid), group, 3, [DESIGN], BRIEFLY)
     alone = fit(examples(grid.where("a < 0")), DESIGN, BRIEFLY)
     assert left.network.parameters == pytest.approx(alone.network.parameters, abs=1e-5)
     assert empty.losses == ()
+    assert "1 of 3 groups have no rows" in caplog.text
 
 
 def test_a_missing_feature_fails_the_training(grid):
