@@ -7,11 +7,16 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.llm.decontamination import flag_contamination
 from casecast.llm.extraction import extract_articles
+from casecast.llm.jaccard import JaccardJoin
+from casecast.llm.mixing import Mixture, fit_domain_classifier, fit_mixture, plan_mixture
 from casecast.llm.quality_rules import judge_quality
 from casecast.llm.repeated_passages import find_repeated_passages
 from casecast.sources.tables import read_table
 
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
@@ -29,3 +34,27 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, named by its smallest id."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or lightly edited."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document so that the languages reach their target weights."""
+    documents = read_table(spark, data_dir, "documents")
+    return plan_mixture(documents, language_mixture(documents))
+
+
+def language_mixture(documents: DataFrame) -> Mixture:
+    """Rates that meet ``LANGUAGE_WEIGHTS``; documents that declare a language are the examples."""
+    labelled = documents.select("text", F.col("lang").alias("domain"))
+    classifier = fit_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))
+    return fit_mixture(documents, classifier, LANGUAGE_WEIGHTS)

@@ -15,10 +15,12 @@ from pyspark.sql.types import DataType
 from casecast.functions.hashing import with_chance
 from casecast.llm.kernels.arrays import run_edges, unpacked
 from casecast.operators.layout import partition_count
+from casecast.storage.workspace import checkpoint
 
 PIECE_BYTES = 2**21
 _SUMMED_BYTES_PER_TASK = 2**26
 _MOST_SUMMANDS = 1024
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def from_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
@@ -93,3 +95,18 @@ def summed(
 def bounded_sample(rows: DataFrame, size: int, keys: Sequence[str], seed: int) -> DataFrame:
     """All rows if there are at most ``size``, else about that many, drawn by their keys."""
     return rows.where(with_chance(min(1, size / max(rows.count(), 1)), keys, seed, "examples"))
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark release the shuffles that made them straight away.
+
+    Left to the garbage collector, the shuffles of a job's phases would pile up on the disks.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, True)
+    try:
+        releasing = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+    return checkpoint(releasing)
