@@ -4,15 +4,19 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.llm.decontamination import flag_contamination
 from casecast.llm.extraction import extract_articles
 from casecast.llm.jaccard import JaccardJoin
+from casecast.llm.language_model import score_likelihood
+from casecast.llm.licenses import scan_licenses
 from casecast.llm.mixing import Mixture, fit_domain_classifier, fit_mixture, plan_mixture
+from casecast.llm.quality_classifier import classify_quality
 from casecast.llm.quality_rules import judge_quality
 from casecast.llm.repeated_passages import find_repeated_passages
+from casecast.llm.toxicity import fit_tagger, labelled_examples, mark_toxic_words, tag_toxicity
 from casecast.sources.tables import read_table
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -53,8 +57,39 @@ def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mixture(documents, language_mixture(documents))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, co-trained from the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return classify_quality(documents, read_table(spark, data_dir, "labels"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans; the labels of fold 0 are held out."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_fold() != 0)
+    tagger = fit_tagger(mark_toxic_words(labelled_examples(documents, labels)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    held_out = (_fold() == 0).alias("held_out")
+    return tag_toxicity(documents, tagger).select("doc_id", held_out, "score", predicted, "spans")
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model of all but fold 1."""
+    return score_likelihood(read_table(spark, data_dir, "documents"), held_out=_fold() == 1)
+
+
 def language_mixture(documents: DataFrame) -> Mixture:
     """Rates that meet ``LANGUAGE_WEIGHTS``; documents that declare a language are the examples."""
     labelled = documents.select("text", F.col("lang").alias("domain"))
     classifier = fit_domain_classifier(labelled, list(LANGUAGE_WEIGHTS))
     return fit_mixture(documents, classifier, LANGUAGE_WEIGHTS)
+
+
+def _fold() -> Column:
+    """One of five folds, from a checksum of the id that any other tool can recompute."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
