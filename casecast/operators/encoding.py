@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from casecast.operators.joins import (
 from casecast.operators.ranking import with_position
 from casecast.sources.tables import literal_table
 
-# Vocabularies up to this size are held as Python values; larger ones stay distributed.
+# Vocabularies up to this size are ranked in memory, larger ones by a distributed sort.
 MAX_LISTED_VALUES = 20_000
 
 
@@ -46,12 +48,15 @@ class Vocabulary:
         """A vocabulary of any size, from the stored result of :func:`rank_values`."""
         return cls(broadcast_if_small(stored), stored.count())
 
-    @property
+    @cached_property
     def values(self) -> tuple:
-        """The values in label order, for uses that need a column or a weight for each."""
-        if self.listed is None:
-            raise ValueError(f"{self.size} values are too many to list; encode them as labels")
-        return self.listed
+        """The values in label order, for models and schemas, which hold an entry for each.
+
+        Encoding and decoding never list them.
+        """
+        if self.listed is not None:
+            return self.listed
+        return tuple(self.table.toArrow().sort_by("label")["value"].to_pylist())
 
     def encode(self, rows: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """Add each value's label as column ``name``; null for a null or unseen value."""
@@ -101,18 +106,37 @@ def indicator_name(prefix: str, value: Any) -> str:
     return f"{prefix}_{text}"
 
 
+def distinct_names(wanted: Sequence[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on after those that repeat one, ignoring case."""
+    reserved, given = {name.casefold() for name in wanted}, {}
+    for name in wanted:
+        if name.casefold() in given:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(each for each in numbered if each.casefold() not in reserved)
+            reserved.add(name.casefold())
+        given[name.casefold()] = name
+    return list(given.values())
+
+
 def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each named column by one 0/1 column per value, all 0 for a null.
 
-    No level is dropped. For many values, or values that differ only in case (which Spark
-    cannot tell apart in column names), use :func:`one_hot_vector`.
+    No level is dropped. Spark ignores case in column names, so they go through
+    :func:`distinct_names`; each column's metadata keeps its exact ``indicator``, also in Parquet.
+    For thousands of values :func:`one_hot_vector` is much cheaper.
     """
-    indicators = [
-        column(name).eqNullSafe(value).cast("int").alias(indicator_name(name, value))
+    kept = other_columns(rows, *names)
+    flags = [
+        (indicator_name(name, value), column(name).eqNullSafe(value).cast("int"))
         for name, vocabulary in zip(names, fit_vocabularies(rows, names))
         for value in vocabulary.values
     ]
-    return rows.select(*map(column, other_columns(rows, *names)), *indicators)
+    stored = distinct_names([*kept, *(indicator for indicator, _ in flags)])[len(kept) :]
+    indicators = (
+        flag.alias(name, metadata={"indicator": indicator})
+        for name, (indicator, flag) in zip(stored, flags)
+    )
+    return rows.select(*map(column, kept), *indicators)
 
 
 def one_hot_vector(positions: Sequence[str], size: int) -> Column:

@@ -34,6 +34,8 @@ def encode_updates_with_fitted_labels(spark: SparkSession, data_dir: str) -> Dat
     return labels.encode(updates).withColumn("has_unseen", unseen_country | unseen_day)
 
 
-def one_hot_report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's aggregation level as one named 0/1 column per level."""
-    return one_hot_columns(read_reports(spark, data_dir).select("row_id", LEVEL), [LEVEL])
+def report_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's aggregation level, country and date as one named 0/1 column per value."""
+    reports = with_report_day(read_reports(spark, data_dir)).withColumnRenamed("report_day", "date")
+    encoded = [LEVEL, "country_name", "date"]
+    return one_hot_columns(reports.select("row_id", *encoded), encoded)
