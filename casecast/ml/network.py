@@ -36,6 +36,31 @@ class Inputs:
         return (*self.numeric, *self.indicators)
 
 
+@dataclass(frozen=True, eq=False)
+class Indicators:
+    """The standardised indicators of a block of rows, without an entry per row and indicator.
+
+    Every row has the values ``at_zero``, raised by its ``lifts`` at its few ``places``. Both of
+    these are laid out as ``[position column, row]``.
+    """
+
+    at_zero: np.ndarray
+    places: np.ndarray
+    lifts: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """What the indicators add to a layer with these weights, as ``[unit, row]``."""
+        own = np.einsum("pr,pru->ru", self.lifts, weights[self.places])
+        return (own + self.at_zero @ weights).T
+
+    def gradient(self, delta: np.ndarray) -> np.ndarray:
+        """The gradient by those weights, from the gradient by the result of :meth:`times`."""
+        gradient = np.outer(self.at_zero, delta.sum(axis=1))
+        entries = self.places[..., None] * len(delta) + np.arange(len(delta))
+        np.add.at(gradient.reshape(-1), entries.ravel(), (self.lifts[..., None] * delta.T).ravel())
+        return gradient
+
+
 @dataclass(frozen=True, eq=False)
 class Scaler:
     """A mean and a scale for each input, which is fed as ``(value - mean) / scale``."""
@@ -50,16 +75,20 @@ class Scaler:
         return cls(inputs, np.zeros(len(inputs.names)), np.ones(len(inputs.names)))
 
     def standardise(self, values: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-        """Turn rows of ``inputs.columns`` into rows of standardised network inputs."""
+        """The standardised numeric inputs of rows of ``inputs.columns``."""
+        width = len(self.inputs.numeric)
+        scaled = (values[:, :width] - self.means[:width]) / self.scales[:width]
+        return scaled.astype(dtype, order="F")
+
+    def indicators(self, values: np.ndarray, dtype: type = np.float64) -> Indicators | None:
+        """The standardised indicators of such rows, if the inputs have any."""
+        if not self.inputs.indicators:
+            return None
         width = len(self.inputs.numeric)
-        scaled = np.empty((len(values), len(self.means)), dtype, order="F")
-        scaled[:, :width] = (values[:, :width] - self.means[:width]) / self.scales[:width]
-        if self.inputs.indicators:
-            scaled[:, width:] = -self.means[width:] / self.scales[width:]
-            rows, groups = np.nonzero(~np.isnan(values[:, width:]))
-            ones = width + values[rows, width + groups].astype(int)
-            scaled[rows, ones] = (1 - self.means[ones]) / self.scales[ones]
-        return scaled
+        positions, means, scales = values[:, width:].T, self.means[width:], self.scales[width:]
+        places = np.nan_to_num(positions).astype(int)
+        lifts = ~np.isnan(positions) / scales[places]
+        return Indicators((-means / scales).astype(dtype), places, lifts.astype(dtype))
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,39 +153,45 @@ class Network:
         bias[:] = shift + factor * bias
         return result
 
-    def outputs(self, inputs: np.ndarray) -> np.ndarray:
+    def outputs(self, inputs: np.ndarray, indicators: Indicators | None = None) -> np.ndarray:
         """The output for each row of standardised inputs."""
-        return self._activations(inputs)[-1][0]
+        return self._activations(inputs, indicators)[-1][0]
 
     def loss_and_gradient(
-        self, inputs: np.ndarray, targets: np.ndarray
+        self, inputs: np.ndarray, targets: np.ndarray, indicators: Indicators | None = None
     ) -> tuple[float, np.ndarray]:
         """Half the sum of squared errors, and its gradient by the parameters."""
-        activations = self._activations(inputs)
-        delta = activations.pop() - targets
+        activations = self._activations(inputs, indicators)
+        delta = activations.pop()[:-1] - targets
         loss = float(delta[0] @ delta[0]) / 2
         parts = []
         for matrix in reversed(self.matrices()):
             below = activations.pop()
-            parts.append((below @ delta.T).ravel())
+            parts.insert(0, below @ delta.T)
             if activations:
                 delta = matrix[:-1] @ delta
                 delta *= below[:-1] > 0
-        return loss, np.concatenate(parts[::-1])
+        if indicators:
+            parts[:1] = parts[0][:-1], indicators.gradient(delta), parts[0][-1]
+        return loss, np.concatenate([part.ravel() for part in parts])
 
-    def _activations(self, inputs: np.ndarray) -> list[np.ndarray]:
-        """What enters each layer, and then the output, with one column per example.
+    def _activations(self, inputs: np.ndarray, indicators: Indicators | None) -> list[np.ndarray]:
+        """The numeric inputs and each layer's outputs, with one column per example.
 
         A last row of ones meets the bias, so that a layer is a single matrix product.
         """
-        *hidden, last = self.matrices()
-        entering = [np.ones((size + 1, len(inputs)), inputs.dtype) for size in self.sizes[:-1]]
-        entering[0][:-1] = inputs.T
-        zeros = np.zeros(len(inputs), inputs.dtype)
-        for matrix, (below, above) in zip(hidden, pairwise(entering)):
+        n_rows, width = inputs.shape
+        values = [np.ones((size + 1, n_rows), inputs.dtype) for size in (width, *self.sizes[1:])]
+        values[0][:-1] = inputs.T
+        first, *later = self.matrices()
+        np.matmul(np.concatenate([first[:width], first[-1:]]).T, values[0], out=values[1][:-1])
+        if indicators:
+            values[1][:-1] += indicators.times(first[width:-1])
+        zeros = np.zeros(n_rows, inputs.dtype)
+        for matrix, (below, above) in zip(later, pairwise(values[1:])):
+            np.maximum(below, zeros, out=below)
             np.matmul(matrix.T, below, out=above[:-1])
-            np.maximum(above, zeros, out=above)
-        return [*entering, last.T @ entering[-1]]
+        return values
 
 
 def blocks(values: np.ndarray, size: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
@@ -167,7 +202,10 @@ def blocks(values: np.ndarray, size: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
 def predict(scaler: Scaler, network: Network, values: np.ndarray) -> np.ndarray:
     """The network's output for unscaled rows."""
     padded = np.pad(values, ((0, -len(values) % _BLOCK_ROWS), (0, 0)), mode="edge")
-    outputs = [network.outputs(scaler.standardise(block)) for block in blocks(padded)]
+    outputs = [
+        network.outputs(scaler.standardise(block), scaler.indicators(block))
+        for block in blocks(padded)
+    ]
     return np.ravel(outputs)[: len(values)]
 
 

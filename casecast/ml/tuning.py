@@ -53,8 +53,9 @@ def _losses_and_gradient(shards: Shards, scaler: Scaler, network: Network) -> di
     def measure(_group: int, _shard: int, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         is_test = matrix[:, -1] == 1
         for block in blocks(matrix[~is_test, :-1]):
-            inputs = scaler.standardise(block[:, :-1])
-            yield _TRAIN, np.hstack([len(block), *network.loss_and_gradient(inputs, block[:, -1])])
+            inputs, indicators = scaler.standardise(block[:, :-1]), scaler.indicators(block[:, :-1])
+            loss, gradient = network.loss_and_gradient(inputs, block[:, -1], indicators)
+            yield _TRAIN, np.hstack([len(block), loss, gradient])
         for block in blocks(matrix[is_test, :-1]):
             errors = predict(scaler, network, block[:, :-1]) - block[:, -1]
             yield _TEST, np.array([len(block), errors @ errors / 2])

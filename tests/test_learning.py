@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casecast.ml import shards
 from casecast.ml.estimators import Standardizer, chained_regressor
-from casecast.ml.learner import Schedule
+from casecast.ml.learner import Learner, Schedule
 from casecast.ml.linear import fit_ridge
 from casecast.ml.network import Inputs, Network, Scaler, predict
 from casecast.ml.regressor import Regressor
@@ -23,7 +23,7 @@ from tests.support import r2
 
 INPUTS = Inputs(("a", "b"))
 DESIGN = Design(INPUTS, (16, 8))
-BRIEFLY = Schedule(epochs=2)
+BRIEFLY = Schedule(shard_rows=2_000, epochs=2)
 
 
 @pytest.fixture
@@ -80,7 +80,33 @@ def test_indicators_are_scaled_as_if_they_were_columns(spark):
     summary = summarise(literal_table(spark, rows, "x double, p int, q int"), ["x"], ["p", "q"])
     dense = np.array([[1, 1, 0, 1, 0], [2, 0, 1, 1, 0], [4, 0, 0, 1, 0], [9, 0, 1, 1, 0]])
     expected = (dense - dense.mean(axis=0)) / np.where(dense.std(axis=0), dense.std(axis=0), 1)
-    assert summary.scaler(inputs).standardise(np.array(rows, float)) == pytest.approx(expected)
+    scaler, values = summary.scaler(inputs), np.array(rows, float)
+    scaled = np.hstack([scaler.standardise(values), scaler.indicators(values).times(np.eye(4)).T])
+    assert scaled == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sizes, n_parameters", [((6, 1), 7), ((6, 4, 2, 1), 41)])
+def test_sparse_indicators_give_the_outputs_and_gradients_of_dense_ones(sizes, n_parameters):
+    random = np.random.default_rng(0)
+    inputs = Inputs(("x",), ("p", "q"), tuple("abcde"))
+    scaler = Scaler(inputs, random.random(6), 0.5 + random.random(6))
+    values = np.column_stack(
+        [random.normal(size=30), random.choice([0, 1, np.nan], 30), random.choice([2, 3], 30)]
+    )
+    ones = (values[:, 1:, None] == np.arange(5)).any(axis=1)
+    dense = (np.column_stack([values[:, 0], ones]) - scaler.means) / scaler.scales
+    network, targets = Network(sizes, random.normal(0.3, size=n_parameters)), random.normal(size=30)
+    assert predict(scaler, network, values) == pytest.approx(network.outputs(dense))
+    numeric, indicators = scaler.standardise(values), scaler.indicators(values)
+    sparse = np.hstack(network.loss_and_gradient(numeric, targets, indicators))
+    assert sparse == pytest.approx(np.hstack(network.loss_and_gradient(dense, targets)))
+
+
+@pytest.mark.parametrize("n_rows, steps", [(30, 1), (500, 3), (5_000, 25)])
+def test_the_batch_size_is_honoured_at_every_size(n_rows, steps):
+    learner = Learner.start(Scaler.identity(INPUTS), Network.initial(INPUTS, (3,), seed=0))
+    outcome = learner.pass_over(np.ones((n_rows, 2)), np.ones(n_rows), 0, Schedule(batch_size=200))
+    assert learner.after_epoch(outcome).steps == steps
 
 
 def test_the_schedule_ends_after_eleven_epochs_without_progress():
@@ -91,11 +117,11 @@ def test_the_schedule_ends_after_eleven_epochs_without_progress():
 
 
 @pytest.mark.parametrize("n_shards", [1, 4])
-def test_the_network_learns_what_a_linear_model_cannot(grid, monkeypatch, n_shards):
-    monkeypatch.setattr(shards, "shard_count", lambda _: n_shards)
+def test_the_network_learns_what_a_linear_model_cannot(grid, n_shards):
+    schedule = Schedule(shard_rows=training_rows(grid).count() // n_shards + 1)
     linear = fit_ridge(training_rows(grid), INPUTS.numeric, "y")
     assert r2(*zip(*held_out_rows(grid).select("y", linear.prediction()).collect())) < 0.05
-    assert fit(examples(grid), Design(INPUTS)).score(held_out_rows(grid), "y") > 0.95
+    assert fit(examples(grid), Design(INPUTS), schedule).score(held_out_rows(grid), "y") > 0.95
 
 
 def test_the_model_depends_on_neither_layout_nor_test_rows(grid):
@@ -109,11 +135,10 @@ def test_many_shards_are_summed_in_a_tree_and_hold_every_row_once(spark, monkeyp
     def count_and_sum(group, _, matrix):
         yield group, np.array([1, len(matrix), matrix.sum(), len(matrix) > 100])
 
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 50)
     monkeypatch.setattr(shards, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(shards, "FAN_IN", 4)
     group, sizes = F.expr("if(id < 10, 0, 2)"), {0: 10, 2: 9990}
-    with shards.sharded(spark.range(10_000), ["id"], ["id"], group, sizes, seed=0) as cut:
+    with shards.sharded(spark.range(10_000), ["id"], ["id"], group, sizes, 0, shard_rows=50) as cut:
         totals = cut.sum(count_and_sum, n_values=8)
     assert cut.n_tasks > 16
     assert {slot: total.tolist() for slot, total in totals.items()} == {
