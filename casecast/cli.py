@@ -12,7 +12,7 @@ from casecast.catalog import jobs
 from casecast.plans.exports import prepare_exports, score_exports
 from casecast.session import session_builder
 
-_JOB_OPTIONS = ("output", "seed", "experiment")
+_JOB_OPTIONS = ("output", "seed", "experiment", "store")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder or URI for the tables and models that the job keeps")
     run.add_argument("--seed", type=int, help="seed of splits, samples and training")
     run.add_argument("--experiment", help="experiment whose runs are used")
+    run.add_argument("--store", help="run store to take models from, instead of the data folder")
 
     prepare = commands.add_parser("prepare", help="turn raw exports into a training table")
     score = commands.add_parser("score", help="prepare raw exports, train and report R2")

@@ -1,7 +1,6 @@
 """Running Python functions over columns, in Arrow batches."""
 
 from collections.abc import Callable, Iterator
-from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -12,10 +11,6 @@ from pyspark.sql.types import DataType
 
 from casecast.functions.columns import ColumnOrName, column
 
-# Results go back in runs of this many batches. Answering after every batch keeps the socket to
-# the executor full in both directions, and a dropped packet can then stall it for good.
-_BATCHES_PER_REPLY = 200
-
 
 def apply_to_batches(
     function: Callable[..., pa.Array], result_type: DataType | str, *arguments: Column
@@ -24,10 +19,8 @@ def apply_to_batches(
 
     @F.arrow_udf(result_type)
     def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        tupled = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
-        results = (function(*arrays) for arrays in tupled)
-        for reply in batched(results, _BATCHES_PER_REPLY):
-            yield from reply
+        for batch in batches:
+            yield function(*batch) if isinstance(batch, tuple) else function(batch)
 
     return over_batches(*arguments)
 

@@ -32,11 +32,20 @@ class Regressor:
         return self.transform(rows).agg(Errors(target).r2()).first()[0]
 
     def reading(self, sources: Mapping[str, str]) -> "Regressor":
-        """The same model, taking some numeric inputs from columns with other names."""
-        numeric = tuple(sources.get(name, name) for name in self.scaler.inputs.numeric)
-        inputs = replace(self.scaler.inputs, numeric=numeric)
+        """The same model, taking some inputs from columns with other names."""
+        own = self.scaler.inputs
+        numeric, positions = (
+            tuple(sources.get(name, name) for name in part) for part in (own.numeric, own.positions)
+        )
+        inputs = replace(own, numeric=numeric, positions=positions)
         return replace(self, scaler=replace(self.scaler, inputs=inputs))
 
+    def ignoring(self, place: int) -> "Regressor":
+        """The model that predicts as if the input at this place always had its mean."""
+        network = Network(self.network.sizes, self.network.parameters.copy())
+        network.matrices()[0][place] = 0
+        return replace(self, network=network)
+
 
 def with_predictions(rows: DataFrame, models: Mapping[str, Regressor]) -> DataFrame:
     """Add each model's output under its name; null for a row with a missing numeric input.

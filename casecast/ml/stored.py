@@ -87,13 +87,15 @@ class StoredModel:
     def knowing(self, labels: Labels) -> "StoredModel":
         """The model with unseen countries and days appended, so that no known label moves.
 
+        The network reads a day's label as a number, so a day before the last known one gets none.
         A model with indicators has no weights for new values, and stays as it is.
         """
         if self.inputs.positions:
             return self
         seen = StoredModel.of(self.regressor, labels)
+        last_day = max(self.date_keys, default="")
         return replace(
             self,
             countries=tuple(dict.fromkeys(self.countries + seen.countries)),
-            date_keys=tuple(dict.fromkeys(self.date_keys + seen.date_keys)),
+            date_keys=(*self.date_keys, *(day for day in seen.date_keys if day > last_day)),
         )

@@ -86,14 +86,20 @@ class Labels:
         days = self.days.table.select(label + self.countries.size, _date_indicator(value))
         return countries.union(days).toDF("position", "indicator")
 
+    def positions(self, labels: Sequence[str] = LABELS) -> tuple[Column, Column]:
+        """The places of the country's and the day's indicator, from the columns of their labels."""
+        country, day = map(F.col, labels)
+        return country.cast("int"), (day + self.countries.size).cast("int")
+
     def with_indicators(self, encoded: DataFrame) -> DataFrame:
         """Add the names and positions of the indicators that are 1 in label-encoded rows."""
+        country_position, date_position = self.positions()
         return encoded.withColumns(
             {
                 "country_indicator": _country_indicator(F.col("country_name")),
-                "country_position": F.col("country_label").cast("int"),
+                "country_position": country_position,
                 "date_indicator": _date_indicator(F.col("report_day")),
-                "date_position": (F.col("date_label") + self.countries.size).cast("int"),
+                "date_position": date_position,
             }
         )
 

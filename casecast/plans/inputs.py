@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casecast.ml.runs import RunStore
 from casecast.operators.features import Prepared, has_labels, numeric_reports, prepare_features
 from casecast.operators.joins import as_lookup
 from casecast.operators.layout import use_all_cores
@@ -27,8 +28,10 @@ def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mask_survey")
 
 
-def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier training runs, some with their stored model."""
+def read_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The runs of the run store at ``store``, or else the data folder's table of earlier runs."""
+    if store is not None:
+        return RunStore(spark, store).runs()
     return read_table(spark, data_dir, "model_runs")
 
 

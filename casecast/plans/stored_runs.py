@@ -1,13 +1,14 @@
 """Jobs that publish stored models, apply them to the reports and examine how they behave."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.functions.errors import Errors
-from casecast.ml.regressor import with_predictions
+from casecast.ml.regressor import Regressor, with_predictions
 from casecast.ml.runs import (
     DEFAULT_EXPERIMENT,
     Run,
@@ -18,13 +19,13 @@ from casecast.ml.runs import (
     load_runs,
     with_models,
 )
-from casecast.operators.profile import aggregate_each
+from casecast.operators.features import POSITIONS
 from casecast.operators.reports import ROW_KEY, actual, country_or_empty
 from casecast.operators.sampling import held_out_rows, split_stable
 from casecast.plans.inputs import read_numeric_reports, read_runs
 from casecast.schema import LABELS, MASK, TARGET
 from casecast.sources.tables import literal_table
-from casecast.storage.workspace import output_folder
+from casecast.storage.workspace import checkpoint, output_folder
 
 MASK_LEVELS = (0, 25, 50, 75, 100)
 PREDICTION_COLUMNS = "row_id bigint, run_id bigint, actual double, prediction double"
@@ -48,20 +49,26 @@ def predictions(run: Run, numeric: DataFrame, *kept: Column) -> DataFrame:
 
 
 def predict_with_latest_run(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    store: str | None = None,
 ) -> DataFrame:
     """Predict every report's new cases with the experiment's latest stored model."""
-    run = latest_run(read_runs(spark, data_dir), experiment)
+    run = latest_run(read_runs(spark, data_dir, store), experiment)
     if run is None:
         return literal_table(spark, [], PREDICTION_COLUMNS)
     return predictions(run, read_numeric_reports(spark, data_dir))
 
 
 def errors_by_country(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    store: str | None = None,
 ) -> DataFrame:
     """The latest model's errors per country, and how many reports it cannot score there."""
-    run = latest_run(read_runs(spark, data_dir), experiment)
+    run = latest_run(read_runs(spark, data_dir, store), experiment)
     if run is None:
         scored = literal_table(spark, [], f"{PREDICTION_COLUMNS}, country string")
     else:
@@ -78,33 +85,32 @@ def errors_by_country(
 
 
 def input_importance(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    store: str | None = None,
 ) -> DataFrame:
     """How the latest model's held-out R2 changes when one input is replaced by its mean."""
-    run = latest_run(read_runs(spark, data_dir), experiment)
+    run = latest_run(read_runs(spark, data_dir, store), experiment)
     if run is None:
         columns = "feature string, n_rows bigint, r2_full double, r2_without double"
         return literal_table(spark, [], columns)
-    model, regressor = run.model, run.model.regressor
-    means = dict(zip(model.inputs.numeric, regressor.scaler.means.tolist()))
-    rows = model.encode(_held_out_reports(spark, data_dir)).where(model.can_score())
-    neutral = rows.withColumns({f"mean_{name}": F.lit(mean) for name, mean in means.items()})
-    without = {name: regressor.reading({name: f"mean_{name}"}) for name in means}
-    predicted = with_predictions(neutral, {"prediction": regressor, **without})
-    errors = Errors(TARGET)
-    full = [errors.count(), errors.r2().alias("r2_full")]
-
-    def figures(prediction: Column) -> list[Column]:
-        return [*full, Errors(TARGET, prediction).r2().alias("r2_without")]
-
-    return aggregate_each(predicted, list(without), figures, "feature")
+    model = run.model
+    scorable = model.encode(_held_out_reports(spark, data_dir)).where(model.can_score())
+    rows = checkpoint(scorable.select(TARGET, *model.inputs.columns))
+    passes = batched(enumerate(model.inputs.names), MODELS_PER_PASS)
+    scores = (_scores_without(model.regressor, dict(inputs), rows) for inputs in passes)
+    return reduce(DataFrame.union, scores)
 
 
 def mask_scenario_predictions(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    store: str | None = None,
 ) -> DataFrame:
     """Each country's mean prediction if everybody's mask wearing stood at a given level."""
-    run = latest_run(read_runs(spark, data_dir), experiment)
+    run = latest_run(read_runs(spark, data_dir, store), experiment)
     if run is None:
         columns = "country_name string, mask_level int, n_rows bigint"
         return literal_table(spark, [], f"{columns}, mean_prediction double, mean_at_level double")
@@ -132,9 +138,9 @@ def mask_scenario_predictions(
     )
 
 
-def compare_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_stored_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rank all stored models on the held-out reports that every one of them can score."""
-    runs = with_models(read_runs(spark, data_dir))
+    runs = with_models(read_runs(spark, data_dir, store))
     common = _held_out_reports(spark, data_dir).where(known_to_all(runs))
     experiments = dict(runs.select("run_id", "experiment").collect())
     scores = []
@@ -154,13 +160,29 @@ def _scores(runs: Sequence[Run], rows: DataFrame) -> list:
     models, scores = {}, []
     for place, run in enumerate(runs):
         own_labels = [f"{label}_{place}" for label in LABELS]
-        rows = run.model.labels(rows.sparkSession).encode(rows, own_labels)
-        models[f"prediction_{place}"] = run.model.regressor.reading(dict(zip(LABELS, own_labels)))
+        own_positions = [f"{position}_{place}" for position in POSITIONS]
+        labels = run.model.labels(rows.sparkSession)
+        rows = labels.encode(rows, own_labels)
+        rows = rows.withColumns(dict(zip(own_positions, labels.positions(own_labels))))
+        sources = dict(zip((*LABELS, *POSITIONS), (*own_labels, *own_positions)))
+        models[f"prediction_{place}"] = run.model.regressor.reading(sources)
         errors = Errors(TARGET, f"prediction_{place}")
         run_id = F.lit(run.run_id).alias("run_id")
         scores.append(F.struct(run_id, errors.count(), errors.rmse(), errors.mae(), errors.r2()))
     return list(with_predictions(rows, models).agg(*scores).first())
 
 
+def _scores_without(regressor: Regressor, inputs: dict[int, str], rows: DataFrame) -> DataFrame:
+    """Score a model in one pass as it is and without each of these inputs, given by place."""
+    without = {f"without_{place}": regressor.ignoring(place) for place in inputs}
+    full = [Errors(TARGET).count(), Errors(TARGET).r2().alias("r2_full")]
+    scores = [
+        F.struct(F.lit(name).alias("feature"), *full, Errors(TARGET, own).r2().alias("r2_without"))
+        for name, own in zip(inputs.values(), without)
+    ]
+    predicted = with_predictions(rows, {"prediction": regressor, **without})
+    return predicted.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
 def _held_out_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_rows(split_stable(read_numeric_reports(spark, data_dir), ROW_KEY))

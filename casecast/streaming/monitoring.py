@@ -113,9 +113,10 @@ def stream_score_reports(
     data_dir: str,
     output: str | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
+    store: str | None = None,
 ) -> DataFrame:
     """Predict new cases for reports as they arrive, with the experiment's latest stored model."""
-    run = latest_run(read_runs(spark, data_dir), experiment)
+    run = latest_run(read_runs(spark, data_dir, store), experiment)
     if run is None:
         return literal_table(spark, [], PREDICTION_COLUMNS)
     folder = output_folder(spark, output, "scoring-stream")

@@ -4,6 +4,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from casecast.functions.times import key_of_day
 from casecast.ml.runs import latest_run
 from casecast.operators.reports import actual
 from casecast.plans.inputs import read_panel, read_reports, read_runs
@@ -115,7 +116,11 @@ def test_learning_stores_one_run_per_batch(spark, awkward_dir, interrupted):
     trainable = updates.dropna(subset=["country_name", "report_day"])
     assert [row[:3] for row in ledger] == [(0, 7, 100), (1, 100, 101), (2, 101, 102)]
     assert sum(row.n_updates for row in ledger) == len(updates)
-    assert sum(row.n_trained for row in ledger) == len(trainable)
+    days = processor.store.latest("my_experiment").model.date_keys
+    delivered = trainable.report_day.map(key_of_day)
+    newest = [max(parent.model.date_keys), *days[len(parent.model.date_keys) :]]
+    assert newest == sorted(newest) and newest[-1] >= delivered.max()
+    assert sum(row.n_trained for row in ledger) == delivered.isin(days).sum() > 0
     assert processor.store.runs().count() == 3
 
     countries = processor.store.latest("my_experiment").model.countries
