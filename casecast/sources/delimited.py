@@ -1,8 +1,8 @@
 """A general reader for well-formed delimited files that share one header."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.functions.columns import column, require_columns
@@ -38,23 +38,38 @@ def read_delimited(
     missing_tokens: Collection[str] = (),
     text_columns: Collection[str] = (),
     sample_share: float = 1.0,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read a file, folder or URI into ``bigint``, ``double`` and ``string`` columns.
+    """Read a file, or a folder with its sub-folders, into ``bigint``, ``double`` and ``string``.
 
     An empty field is always missing, and so is any of ``missing_tokens``. Types are inferred
-    from about ``sample_share`` of the rows, except that ``text_columns`` stay text. Times stay
-    text too, out of reach of the session's zone. A malformed line, or a value that cannot be
-    cast to a type guessed from the sample, fails the query rather than turning into a null.
+    from about ``sample_share`` of the rows, or from all for a column without a value in that
+    sample. ``text_columns`` stay text, as do integers beyond ``bigint`` and times, which are thus
+    out of reach of the session's zone. A malformed line, or a value that cannot be cast to a type
+    guessed from the sample, fails the query rather than turning into a null.
+
+    With ``multi_line`` a quoted field may hold line breaks; each file is then read by one task.
     """
-    raw = spark.read.csv(
-        str(uri), sep=separator, header=True, enforceSchema=False, escape='"', mode="FAILFAST"
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True)
+    raw = reader.csv(str(uri), sep=separator, escape='"', mode="FAILFAST", multiLine=multi_line)
     require_columns(raw, text_columns)
-    texts = [F.when(~column(name).isin("", *missing_tokens), column(name)) for name in raw.columns]
-    records = raw.select(F.array(*texts).alias("fields"))
+    texts = {
+        name: F.when(~column(name).isin("", *missing_tokens), column(name)) for name in raw.columns
+    }
+    types = dict.fromkeys(text_columns, "string")
     if sample_share < 1:
-        records = records.sample(fraction=sample_share, seed=0)
-    inferred = infer_columns(records, raw.columns, text_columns)
-    return raw.select(
-        *(text.cast(each.data_type).alias(each.name) for text, each in zip(texts, inferred))
-    )
+        types |= _types_shown(raw.sample(fraction=float(sample_share), seed=0), texts, types)
+    types |= _types_shown(raw, texts, types)
+    return raw.select(*(texts[name].cast(types.get(name, "double")).alias(name) for name in texts))
+
+
+def _types_shown(
+    rows: DataFrame, texts: Mapping[str, Column], settled: Collection[str]
+) -> dict[str, str]:
+    """The type of each column that isn't settled yet and has a value in these rows."""
+    names = [name for name in texts if name not in settled]
+    if not names:
+        return {}
+    records = rows.select(F.array(*(texts[name] for name in names)).alias("fields"))
+    inferred = infer_columns(records, names, check_range=True)
+    return {one.name: one.data_type for one in inferred if one.counts.n_empty < one.counts.total}

@@ -51,16 +51,19 @@ def infer_columns(
     names: Sequence[str],
     text_columns: Collection[str] = (),
     in_sample: Column | None = None,
+    check_range: bool = False,
 ) -> list[InferredColumn]:
     """Infer a type for each place of the text array ``fields``, in one pass.
 
     Types follow the records for which ``in_sample`` holds, by default all of them.
-    ``text_columns`` are text whatever they look like.
+    ``text_columns`` are text whatever they look like. With ``check_range`` an integer beyond
+    ``bigint`` counts as text, the only type that keeps all its digits.
     """
     value = F.col("value")
+    overflows = F.lit(check_range) & value.try_cast("bigint").isNull()
     kind = (
         F.when(value.isNull() | (value == ""), "n_empty")
-        .when(is_integer(value), "n_integer")
+        .when(is_integer(value), F.when(overflows, "n_text").otherwise("n_integer"))
         .when(is_number(value), "n_decimal")
         .otherwise("n_text")
     )

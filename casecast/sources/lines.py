@@ -4,6 +4,9 @@ Either way the columns are ``file_id``, ``file_name``, ``header`` (the file's fi
 ``line_no`` (from 1, counting the header and empty lines) and ``line_text``.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +26,15 @@ _LINES_PER_CHUNK = 256
 
 
 def read_lines(spark: SparkSession, exports: Exports) -> DataFrame:
-    """Every line of every file, without its LF or CRLF."""
+    """Every line of every file, in sub-folders too, without its LF or CRLF."""
     if isinstance(exports, DataFrame):
         return _lines_of_table(exports)
-    return _lines_of_folder(spark, str(exports))
+    return _lines_of_paths(spark, [str(exports)])
+
+
+def read_listed_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for exactly these files, whose names are not taken for patterns."""
+    return _lines_of_paths(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -64,14 +72,14 @@ def _split_into_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_folder(spark: SparkSession, uri: str) -> DataFrame:
+def _lines_of_paths(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Read files split by split, so that one huge file is shared among many tasks.
 
     A line's number is its place in its split plus the sizes of the file's earlier splits. The
     lines are checkpointed first, because a second scan might be split differently.
     """
     lines = checkpoint(
-        spark.read.text(uri).select(
+        spark.read.text(uris, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
