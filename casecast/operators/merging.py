@@ -26,12 +26,7 @@ def upsert(
 
     While the changed keys fit a broadcast, the untouched rows pass without being shuffled.
     """
-    changed_keys = changes.select(*map(column, keys))
-    if not fits_broadcast(changed_keys):
-        return upsert_with_previous(current, changes, keys, precedence).drop("previous")
-    untouched = current.join(F.broadcast(changed_keys), list(keys), "left_anti")
-    contested = current.join(F.broadcast(changed_keys), list(keys), "left_semi")
-    return untouched.unionByName(latest_per_key(contested.unionByName(changes), keys, precedence))
+    return upsert_with_previous(current, changes, keys, precedence).drop("previous")
 
 
 def upsert_with_previous(
@@ -41,7 +36,19 @@ def upsert_with_previous(
 
     That earlier row is the struct ``previous``, which is null for an inserted key.
     """
+    changed_keys = changes.select(*map(column, keys))
+    if not fits_broadcast(changed_keys):
+        return _paired(current, changes, keys, precedence)
+    itself = F.struct(*map(column, other_columns(current, *keys))).alias("previous")
+    untouched = current.join(F.broadcast(changed_keys), list(keys), "left_anti")
+    contested = current.join(F.broadcast(changed_keys), list(keys), "left_semi")
+    merged = _paired(contested, changes, keys, precedence)
+    return merged.unionByName(untouched.select(*map(column, changes.columns), itself))
+
 
+def _paired(
+    current: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
     def packed(rows: DataFrame, name: str) -> DataFrame:
         values = F.struct(*map(column, other_columns(rows, *keys)))
         return rows.select(*map(column, keys), values.alias(name))

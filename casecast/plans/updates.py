@@ -20,7 +20,7 @@ from casecast.plans.inputs import read_panel, read_reports, read_updates
 from casecast.schema import FEATURES, LOCATION_DAY, TARGET
 from casecast.storage.keyed import KeyedTable
 from casecast.storage.versioned import VersionedTable
-from casecast.storage.workspace import cached, output_folder
+from casecast.storage.workspace import cached, checkpoint, output_folder
 
 _VALUES = (TARGET, *FEATURES)
 
@@ -41,12 +41,21 @@ class ReportTable:
             lambda: self._undated_history.write(undated_reports(history), version=0),
         )
 
-    def merge(self, updates: DataFrame) -> None:
-        """Insert and replace rows. Updates may come in any order, and more than once."""
+    def revision(self) -> int:
+        """The number of the last merge, finished or not; 0 before the first."""
+        return max([self._current.revision(), *self._undated_updates.versions()])
+
+    def merge(self, updates: DataFrame, revision: int | None = None) -> None:
+        """Insert and replace rows. Updates may come in any order, and more than once.
+
+        Given a ``revision`` that has been merged before, it stores nothing.
+        """
+        if revision is None:
+            revision = self.revision() + 1
         concurrently(
             updates.sparkSession,
-            lambda: self._current.merge(update_versions(updates)),
-            lambda: self._undated_updates.write(undated_reports(updates)),
+            lambda: self._current.merge(update_versions(updates), revision),
+            lambda: self._undated_updates.write(undated_reports(updates), revision),
         )
 
     def compact(self) -> None:
@@ -90,7 +99,7 @@ class TrainingTable:
         that received no update.
         """
         revision = self._table.revision() + 1
-        stored, changes = self._table.read(), update_versions(updates)
+        stored, changes = self._table.read(), checkpoint(update_versions(updates))
         change_type = (
             F.when(F.isnull("previous"), "inserted")
             .when(_as_before(_VALUES), "unchanged")
@@ -98,10 +107,10 @@ class TrainingTable:
         )
         has_other_values = F.col("change_type") != "unchanged"
         has_other_source = ~_as_before(PRECEDENCE)
-        with cached(upsert_with_previous(stored, changes, LOCATION_DAY, PRECEDENCE)) as reports:
-            prepared = with_costly_column(self._prepare(reports), "change_type", change_type)
-            changed = prepared.where(has_other_values | has_other_source)
-            self._table.merge(changed.withColumn("revision", F.lit(revision)).drop("previous"))
+        reports = upsert_with_previous(stored, changes, LOCATION_DAY, PRECEDENCE)
+        prepared = with_costly_column(self._prepare(reports), "change_type", change_type)
+        changed = prepared.where(has_other_values | has_other_source)
+        self._table.merge(changed.withColumn("revision", F.lit(revision)).drop("previous"))
         this_time = F.when(F.col("revision") == revision, F.col("change_type"))
         return self._table.read().select(
             *LOCATION_DAY, this_time.otherwise("unchanged").alias("change_type"), *_VALUES
@@ -126,7 +135,6 @@ def upsert_report_updates(
     table = ReportTable(spark, output_folder(spark, output, "current-reports"))
     table.create(read_reports(spark, data_dir))
     table.merge(read_updates(spark, data_dir))
-    table.compact()
     return table.read()
 
 

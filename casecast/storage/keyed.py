@@ -45,9 +45,13 @@ class KeyedTable:
         """The number of the last merge; 0 before the first."""
         return max([0, *self._snapshots.versions(), *self._changes.versions()])
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert new keys and replace the rows that a change outranks; one change per key."""
-        revision = self.revision() + 1
+    def merge(self, changes: DataFrame, revision: int | None = None) -> None:
+        """Insert new keys and replace the rows that a change outranks; one change per key.
+
+        Given a ``revision`` that has been merged before, it stores nothing.
+        """
+        if revision is None:
+            revision = self.revision() + 1
         self._changes.write(changes, revision)
         if revision - self._snapshot_revision() >= self._compact_after:
             self.compact()

@@ -20,9 +20,7 @@ class VersionedTable:
 
     def versions(self) -> dict[int, str]:
         """The folders of the complete versions, by ascending number."""
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        filesystem = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        markers = filesystem.globStatus(root.suffix("/v[0-9]*-*/_SUCCESS")) or []
+        markers = self._matching("v[0-9]*-*/_SUCCESS")
         names = sorted(marker.getPath().getParent().getName() for marker in markers)
         return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
 
@@ -38,11 +36,11 @@ class VersionedTable:
         With an explicit ``version`` that is already complete nothing is written, which makes a
         repeated step or a replayed batch harmless.
         """
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        folder = versions.get(version)
-        if folder is None:
+            version = self._latest_version() + 1
+        if markers := self._matching(f"v{version:010d}-*/_SUCCESS"):
+            folder = f"{self.path}/{markers[-1].getPath().getParent().getName()}"
+        else:
             folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
@@ -58,6 +56,20 @@ class VersionedTable:
         folders = [path for number, path in self._existing_versions().items() if number > after]
         return self.spark.read.parquet(*folders, recursiveFileLookup=True)
 
+    def _latest_version(self) -> int:
+        """-1 if there is none. Looks into the newest folders only, however many there are."""
+        for folder in reversed(self._matching("v[0-9]*-*")):
+            name = folder.getPath().getName()
+            if self._matching(f"{name}/_SUCCESS"):
+                return int(name[1:].split("-")[0])
+        return -1
+
+    def _matching(self, pattern: str) -> Sequence:
+        """The status of each path below the table that fits the pattern, sorted by name."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        filesystem = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return filesystem.globStatus(root.suffix(f"/{pattern}")) or []
+
     def _existing_versions(self) -> dict[int, str]:
         versions = self.versions()
         if not versions:

@@ -56,16 +56,19 @@ class StreamProcessor(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+    def replay(
+        self, path: str, columns: Sequence[str] = ("*",), batches: int = 3, parts: int = 8
+    ) -> DataFrame:
         """Backfill: consume the Parquet table at ``path`` as arriving files, in several batches.
 
         A table of many files is read where it lies. One of too few is first cut into smaller
-        files, just once, so that a replay that was stopped resumes like any other stream.
+        files, just once, so that a replay that was stopped resumes like any other stream. A batch
+        is then cut into at most ``parts`` files, whatever the size of the cluster.
         """
         table = self.spark.read.parquet(path)
         deliveries = self.table("deliveries")
         if deliveries.versions() or len(table.inputFiles()) < batches:
-            rows_per_file = self._rows_per_file(math.ceil(table.count() / batches))
+            rows_per_file = _rows_per_file(math.ceil(table.count() / batches), parts)
             table = deliveries.write(table.select(*columns), 0, maxRecordsPerFile=rows_per_file)
             path = deliveries.versions()[0]
         files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
@@ -76,10 +79,10 @@ class StreamProcessor(ABC):
         """One of this processor's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
-    def _rows_per_file(self, rows_per_batch: int) -> int:
-        """Give each core a file of the batch, unless that would make the files tiny."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return math.ceil(rows_per_batch / max(1, min(cores, rows_per_batch // _MIN_FILE_ROWS)))
+
+def _rows_per_file(rows_per_batch: int, parts: int) -> int:
+    """Cut a batch into equal parts, but into fewer where the files would be tiny."""
+    return math.ceil(rows_per_batch / max(1, min(parts, rows_per_batch // _MIN_FILE_ROWS)))
 
 
 @contextmanager

@@ -10,12 +10,14 @@ from casecast.operators.reports import with_report_day
 from casecast.plans.inputs import read_panel, read_reports
 from casecast.plans.updates import ReportTable
 from casecast.schema import MASK, NUMBERS, TARGET
-from casecast.sources.lines import file_identity, read_lines
+from casecast.sources.lines import file_identity, read_lines, read_listed_lines
 from casecast.sources.report_exports import LoadedReports, load_reports
-from casecast.sources.tables import table_path
+from casecast.sources.tables import literal_table, table_path
 from casecast.storage.workspace import output_folder
 from casecast.streaming.base import StreamProcessor
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class PanelStream(StreamProcessor):
     """Keeps both survey panels current.
@@ -35,19 +37,20 @@ class PanelStream(StreamProcessor):
 
 
 def arriving_exports(spark: SparkSession, uri: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files that appear in a folder, as a stream with one row per file.
+    """The files that appear below a folder, as a stream of their ids, names and paths.
 
-    Each file is read by one task, so load files of many gigabytes with the batch jobs instead.
+    Their text isn't read here, so a file of any size can later be shared among many tasks.
     Spark passes over files of zero bytes; they get no ledger entry.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(str(uri), wholetext=True)
-    return files.select(*file_identity("_metadata.file_path"), F.col("value").alias("file_text"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    files = reader.load(str(uri), "binaryFile", _FILE_COLUMNS)
+    return files.select(*file_identity("_metadata.file_path"), "path")
 
 
 class ExportStream(StreamProcessor):
     """Loads a stream of report exports, one row per file, and keeps a ledger of the files.
 
+    A row holds either the ``file_text`` or, as from :func:`arriving_exports`, a ``path``.
     Batch k is version k of ``report_lines`` (typed reports and quarantine) and of ``ledger``.
     """
 
@@ -61,8 +64,15 @@ class ExportStream(StreamProcessor):
         """The typed reports and the quarantine of all batches so far."""
         return LoadedReports.of(self.table("report_lines").read_all())
 
+    def _lines(self, files: DataFrame) -> DataFrame:
+        if "file_text" in files.columns:
+            return read_lines(self.spark, files)
+        if paths := [file.path for file in files.select("path").collect()]:
+            return read_listed_lines(self.spark, paths)
+        return read_lines(self.spark, files.withColumn("file_text", F.lit("")))
+
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        loaded = load_reports(read_lines(self.spark, files), self.table("report_lines"), batch_id)
+        loaded = load_reports(self._lines(files), self.table("report_lines"), batch_id)
         accepted = (
             with_report_day(loaded.accepted)
             .groupBy("file_id")
@@ -109,7 +119,8 @@ class EnrichmentStream(StreamProcessor):
 class UpsertStream(StreamProcessor):
     """Merges a stream of report updates into the stored history.
 
-    It needs no state of its own: which version wins doesn't depend on when it arrives.
+    It needs no state of its own: which version wins doesn't depend on when it arrives. Each
+    batch has its own revision of the table, so nothing else may merge into it once this started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
@@ -119,7 +130,11 @@ class UpsertStream(StreamProcessor):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self.reports.create(self._history)
-        return stream.writeStream.foreachBatch(lambda updates, _: self.reports.merge(updates))
+        upcoming = literal_table(self.spark, [(self.reports.revision() + 1,)], "revision bigint")
+        first = self.table("first_revision").write(upcoming, version=0).first().revision
+        return stream.writeStream.foreachBatch(
+            lambda updates, batch_id: self.reports.merge(updates, first + batch_id)
+        )
 
     def read(self) -> DataFrame:
         return self.reports.read()
