@@ -31,7 +31,7 @@ from casecast.sources.lines import LINE_KEY, Exports, data_lines, read_lines
 from casecast.sources.report_exports import LoadedReports
 from casecast.sources.tables import literal_table, read_table
 from casecast.storage.versioned import VersionedTable
-from casecast.storage.workspace import output_folder
+from casecast.storage.workspace import cached, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +58,14 @@ def read_survey_exports(spark: SparkSession, survey: Exports, output: str) -> Da
 
 def store_survey_panel(spark: SparkSession, survey: Exports, output: str) -> tuple[DataFrame, int]:
     """Store the padded panel of survey exports; return it and its number of observed days."""
-    lines = read_lines(spark, survey)
-    readings, countries = survey_exports.readings(lines), survey_exports.named_countries(lines)
-    (panel, observed_days), _ = concurrently(
-        spark,
-        lambda: panel_from_readings(readings, countries),
-        lambda: _quarantine_survey_lines(lines, output),
-    )
-    return VersionedTable(spark, f"{output}/panel").write(panel), observed_days
+    with cached(read_lines(spark, survey)) as lines:
+        readings, countries = survey_exports.readings(lines), survey_exports.named_countries(lines)
+        (panel, observed_days), _ = concurrently(
+            spark,
+            lambda: panel_from_readings(readings, countries),
+            lambda: _quarantine_survey_lines(lines, output),
+        )
+        return VersionedTable(spark, f"{output}/panel").write(panel), observed_days
 
 
 def store_reports(spark: SparkSession, reports: Exports, output: str) -> LoadedReports:
@@ -79,19 +79,21 @@ def prepare_exports(
 ) -> PreparedExports:
     """Go from both kinds of export to a stored, label-encoded training table.
 
-    The survey is prepared while the reports are loaded, so the two logged times overlap.
+    The survey is prepared while the reports are loaded. Each logged time covers its own work only.
     """
 
     @_timed("survey preparation")
     def prepare_survey() -> tuple[DataFrame, int]:
         return store_survey_panel(spark, survey, output)
 
-    def load_reports() -> tuple[LoadedReports, Labels]:
+    def load_reports() -> tuple[LoadedReports, Labels, float]:
+        start = time.perf_counter()
         loaded = store_reports(spark, reports, output)
-        return loaded, Labels.fit(with_report_day(loaded.accepted))
+        return loaded, Labels.fit(with_report_day(loaded.accepted)), time.perf_counter() - start
 
-    with _timed("report preparation"):
-        (panel, survey_days), (loaded, labels) = concurrently(spark, prepare_survey, load_reports)
+    of_survey, (loaded, labels, loading_time) = concurrently(spark, prepare_survey, load_reports)
+    panel, survey_days = of_survey
+    with _timed("report preparation", loading_time):
         dated = with_report_day(loaded.accepted)
         encoded = labels.encode(with_filled_mask(dated, broadcast_if_small(panel)))
         table = VersionedTable(spark, f"{output}/prepared")
@@ -233,7 +235,7 @@ def _survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _timed(stage: str) -> Iterator[None]:
-    start = time.perf_counter()
+def _timed(stage: str, earlier_seconds: float = 0.0) -> Iterator[None]:
+    start = time.perf_counter() - earlier_seconds
     yield
     log.info("%s took %.1f s", stage, time.perf_counter() - start)

@@ -10,7 +10,7 @@ from casecast.functions.numbers import nan_to_null, zero_if_missing
 from casecast.ml.linear import correlate
 from casecast.operators.joins import as_lookup
 from casecast.operators.panel import observed_values, survey_countries
-from casecast.operators.profile import aggregate_each
+from casecast.operators.profile import aggregate_each, sketch_each
 from casecast.operators.reports import ROW_KEY, country_or_empty, dated_reports
 from casecast.operators.reshape import melt
 from casecast.operators.sampling import split_stable
@@ -21,8 +21,8 @@ from casecast.storage.workspace import cached
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
-# A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 5_000
+# With a quantile sketch of this size, a rank is off by about one part in 5,000 at most.
+_QUANTILE_SKETCH_SIZE = 16_384
 # A sketch with 2 ** 15 registers has a standard error of about half a percent.
 _SKETCH_REGISTER_BITS = 15
 
@@ -144,12 +144,13 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     def figures(text: Column) -> list[Column]:
         # The sketch would ignore empty text, which is a value here, but not its hash.
         sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _SKETCH_REGISTER_BITS)
-        return [
-            F.count_if(text.isNull()).alias("n_null"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        ]
+        return [F.count_if(text.isNull()).alias("n_null"), sketch.alias("sketch")]
 
-    return aggregate_each(read_reports(spark, data_dir), TEXT_FIELDS, figures)
+    merged = [
+        F.sum("n_null").alias("n_null"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+    ]
+    return sketch_each(read_reports(spark, data_dir), TEXT_FIELDS, figures, merged).fillna(0)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +161,14 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         present = nan_to_null(value)
         return [
             F.count(present).alias("n_values"),
-            F.percentile_approx(present, shares, _PERCENTILE_ACCURACY).alias("percentiles"),
+            F.kll_sketch_agg_double(present, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         ]
 
+    n_values = F.zeroifnull(F.sum("n_values"))
+    sketch = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    percentiles = F.when(n_values > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
+    merged = [n_values.alias("n_values"), percentiles.alias("percentiles")]
     points = F.posexplode(F.lit(list(PERCENT_POINTS))).alias("place", "percent_point")
     value = F.get("percentiles", "place").alias("approx_value")
-    sketched = aggregate_each(read_reports(spark, data_dir), NUMBERS, figures)
+    sketched = sketch_each(read_reports(spark, data_dir), NUMBERS, figures, merged)
     return sketched.select("*", points).select("column_name", "percent_point", "n_values", value)
