@@ -100,7 +100,8 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, search: Search) ->
         raise ValueError("the share of edits lies between 0 and 0.4, the recall between 0 and 1")
     valid_text = F.make_valid_utf8(text_of()).alias("text")
     items = benchmark.select("item_id", valid_text).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / search.part_bytes)
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    parts = math.ceil(n_bytes / search.part_bytes)
     rows = documents.select("doc_id", F.xxhash64("text").alias("content"), valid_text)
     columns = (
         f"doc_id {dict(rows.dtypes)['doc_id']}, content long, item_id {items.dtypes[0][1]}, "

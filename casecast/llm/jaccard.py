@@ -141,7 +141,7 @@ class JaccardJoin:
         return [rough, connected_components(remaining)]
 
     def _cells(self, sets: DataFrame) -> DataFrame:
-        """The sets of each home, split as far as needed. ``unit`` is equal for cells of one node."""
+        """The sets of each home, split as needed. ``unit`` is equal for cells of one node."""
         weight = F.greatest("n_shingles", F.lit(math.isqrt(self._cell_shingles)))
         parts = sets.groupBy("home").agg(F.ceil(F.sum(weight) / self._cell_shingles).alias("parts"))
         placed = sets.join(as_lookup(parts.where("parts > 1")), "home", "left")

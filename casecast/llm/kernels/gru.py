@@ -148,7 +148,8 @@ class Gru:
         for own, run in runs:
             by_member[:, run] = weights.to_member[own] @ hidden[:, run] + weights.member_bias[own]
         learning = into is not None
-        logs = _log_softmax(by_class, classes, learning) + _log_softmax(by_member, members, learning)
+        logs = _log_softmax(by_class, classes, learning)
+        logs += _log_softmax(by_member, members, learning)
         if not learning:
             return logs[back].reshape(targets.shape), None
 

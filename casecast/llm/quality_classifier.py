@@ -160,11 +160,14 @@ def _matrix(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
 
 
 def _vectors(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    names = (F.pmod(F.xxhash64(name), F.lit(_NAME_BUCKETS)).alias(name) for name in ("lang", "source"))
+    names = (
+        F.pmod(F.xxhash64(name), F.lit(_NAME_BUCKETS)).alias(name) for name in ("lang", "source")
+    )
     declared = F.greatest(F.col("n_chars").cast("long"), F.lit(0)).alias("n_chars")
     key = F.xxhash64("doc_id", "text").alias("key")
     rows = documents.select("doc_id", key, text_of(), declared, *names)
-    columns = f"doc_id {rows.dtypes[0][1]}, key long, has_words boolean, content binary, metadata binary"
+    vectors = ", ".join(f"{view} binary" for view in _VIEWS)
+    columns = f"doc_id {rows.dtypes[0][1]}, key long, has_words boolean, {vectors}"
     agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
     given = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     given = given.where("label IN (0, 1)").groupBy("doc_id").agg(agreed)
