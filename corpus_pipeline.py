@@ -41,7 +41,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents to the target weights, numbering each ``copy``; no text, none."""
+    """Thin out or repeat documents to the target weights, each ``copy`` numbered; empty ones go."""
     return sample_mixture(docs, language_mixture(docs))
 
 
