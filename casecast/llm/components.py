@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.llm.tasks import settle
+from casecast.llm.tasks import join_summary, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = settle(links.where("node != root").distinct())
     while not _only_stars(links):
-        links = settle(_small_star(_large_star(links)).distinct())
+        links = settle(_small_star(settle(_large_star(links))).distinct())
     return links
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
-    return links.join(lowest, end, "left")
+    return join_summary(links, lowest, end, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

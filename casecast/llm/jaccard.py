@@ -29,7 +29,7 @@ from casecast.llm.kernels import arrays
 from casecast.llm.kernels.sets import PrefixScheme, overlaps, spanning_stars
 from casecast.llm.kernels.words import LOWER_CASED, Words
 from casecast.llm.shards import SHARD_BYTES, Keys, Shards, Totals
-from casecast.llm.tasks import settle
+from casecast.llm.tasks import join_summary, settle
 from casecast.operators.joins import as_lookup, never_broadcast
 
 _DIGEST = np.dtype("S16")
@@ -118,7 +118,7 @@ class JaccardJoin:
         linked = _relabelled(rows.where("node IS NOT NULL"), *roots)
         firsts = linked.groupBy("node").agg(F.min("own").alias("first"))
         alone = rows.where("node IS NULL").withColumn("first", F.col("own"))
-        return linked.join(firsts, "node").unionByName(alone)
+        return join_summary(linked, firsts, "node").unionByName(alone)
 
     def _distinct_sets(self) -> DataFrame:
         sets = self._rows.where("node IS NOT NULL").drop("doc_id", "content")
@@ -193,7 +193,8 @@ def _partners(cells: DataFrame) -> DataFrame:
     """Each cell that shares a signature, with the fuller cell that heads most of them, if any."""
     postings = _postings(cells)
     heads = postings.groupBy("sign").agg(F.max("cell").alias("head"), F.count("*").alias("cells"))
-    votes = postings.join(heads.where("cells > 1"), "sign").groupBy("cell", "head").count()
+    shared = join_summary(postings, heads.where("cells > 1"), "sign")
+    votes = shared.groupBy("cell", "head").count()
     partner = F.expr("max_by(head, count) FILTER (WHERE head != cell) AS right")
     return votes.groupBy(F.col("cell").alias("left")).agg(partner)
 
@@ -206,7 +207,7 @@ def _meetings(cells: DataFrame) -> DataFrame:
     postings = _postings(cells)
     units = postings.groupBy("sign", "unit").count().groupBy("sign")
     contested = units.agg(F.max_by("unit", "count").alias("largest"), F.count("*").alias("units"))
-    postings = postings.join(contested.where("units > 1"), "sign")
+    postings = settle(join_summary(postings, contested.where("units > 1"), "sign"))
     lesser = postings.where("unit != largest").selectExpr("sign", "cell AS other", "unit AS own")
     met = postings.join(lesser, "sign").where("unit != own")
     return met.selectExpr("least(cell, other) AS left", "greatest(cell, other) AS right").distinct()

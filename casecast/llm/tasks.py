@@ -110,3 +110,12 @@ def settle(rows: DataFrame) -> DataFrame:
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
     return checkpoint(releasing)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per ``key`` back onto rows in which a key may be hot.
+
+    The aggregate is stored first. Otherwise Spark finishes it in the stage of the join, and can
+    then no longer split the partition of a hot key.
+    """
+    return rows.join(settle(summary), key, how)
