@@ -53,7 +53,8 @@ class Shards:
     """Rows with ``doc_id`` and a ``text`` that is never null, in shards of about ``shard_bytes``.
 
     Functions get a shard as an Arrow table sorted by text, so positions in it mean the same in
-    every pass and every attempt of a task.
+    every pass and every attempt of a task. Shards and buckets are dealt to the tasks in turn;
+    hashing so few keys would give some tasks several times the work of others.
     """
 
     def __init__(self, rows: DataFrame, shard_bytes: int = SHARD_BYTES):
@@ -70,7 +71,7 @@ class Shards:
         self._count = max(tasks, math.ceil((total or 1) / shard_bytes))
         self._tasks = max(tasks, self._count // _SHARDS_PER_TASK)
         placed = rows.withColumn("shard", F.pmod(draw, F.lit(self._count)).cast("int"))
-        self._rows = placed.drop("serial").repartition(self._tasks, "shard")
+        self._rows = placed.drop("serial").repartitionById(self._tasks, "shard")
 
     def apply(
         self, function: Callable[..., dict], columns: str, totals: DataFrame | None = None
@@ -91,7 +92,7 @@ class Shards:
         if totals is None:
             return self._rows.groupBy("shard").applyInArrow(alone, columns)
         count_type = totals.schema["counts"].metadata["type"]
-        replies = totals.repartition(self._tasks, "shard").groupBy("shard")
+        replies = totals.repartitionById(self._tasks, "shard").groupBy("shard")
         # Fresh column ids, since the replies descend from these same rows.
         rows = self._rows.toDF(*self._rows.columns)
         return rows.groupBy("shard").cogroup(replies).applyInArrow(informed, columns)
@@ -137,7 +138,7 @@ class Shards:
         return self._buckets(blocks).applyInArrow(listed, "label long, total long")
 
     def _buckets(self, blocks: DataFrame):
-        return blocks.repartition(self._tasks, "bucket").groupBy("bucket")
+        return blocks.repartitionById(self._tasks, "bucket").groupBy("bucket")
 
 
 def _added_up(
