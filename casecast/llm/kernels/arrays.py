@@ -56,6 +56,16 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[edges[:-1]], np.diff(edges)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and every value's place among them.
+
+    Only the distinct ones are sorted, which pays where most values repeat.
+    """
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
 def marked_runs(marks: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every run of marked values that lie in one row."""
     edges = run_edges(marks, rows)

@@ -31,6 +31,8 @@ class Weights(NamedTuple):
 
 
 class _Trace(NamedTuple):
+    """A forward pass. ``before`` is each step's incoming state, not yet cleared for a new text."""
+
     embedded: np.ndarray
     before: np.ndarray
     gates: np.ndarray
@@ -115,21 +117,32 @@ class Gru:
         return [*recurrent, (self.classes, units), (self.classes, 1), (*table, units), (*table, 1)]
 
     def _forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        units = self.hidden
-        embedded = weights.embedding.take(inputs, axis=1).transpose(1, 0, 2)
-        gates = weights.from_input @ embedded
-        gates += weights.gate_bias
-        before, recalled, states = (np.empty(embedded.shape, gates.dtype) for _ in range(3))
+        units, half = self.hidden, np.array(0.5, state.dtype)
+        # A sigmoid is tanh(x / 2) / 2 + 1 / 2, and the inner halving is done on the weights.
+        halving = np.repeat(np.array([half, half, 1], state.dtype), units)[:, None]
+        embedded = weights.embedding.T.copy().take(inputs, axis=0).transpose(0, 2, 1)
+        gates = (halving * weights.from_input) @ embedded
+        gates += halving * weights.gate_bias
+        from_state, fed_back = halving * weights.from_state, np.empty_like(gates)
+        history = np.empty((len(inputs) + 1, *state.shape), state.dtype)
+        history[0] = state
         goes_on = inputs != self.symbols
-        for step, unbroken in enumerate(goes_on.all(axis=1).tolist()):
-            before[step] = state = state if unbroken else state * goes_on[step]
-            fed_back = weights.from_state @ state
-            switches, candidate = gates[step, : 2 * units], gates[step, 2 * units :]
-            switches[:] = 0.5 + 0.5 * np.tanh(0.5 * (switches + fed_back[: 2 * units]))
-            recalled[step] = fed_back[2 * units :]
-            np.tanh(candidate + switches[units:] * recalled[step], out=candidate)
-            states[step] = state = state + switches[:units] * (candidate - state)
-        return _Trace(embedded, before, gates, recalled, states)
+        unbroken = goes_on.all(axis=1).tolist()
+        by_step = (gates[:, : 2 * units], *np.split(gates, 3, axis=1), fed_back, history[1:])
+        for step, (switches, update, reset, candidate, fed, after) in enumerate(zip(*by_step)):
+            if not unbroken[step]:
+                state = state * goes_on[step].astype(state.dtype)
+            np.dot(from_state, state, out=fed)
+            switches += fed[: 2 * units]
+            np.tanh(switches, out=switches)
+            switches *= half
+            switches += half
+            candidate += reset * fed[2 * units :]
+            np.subtract(np.tanh(candidate, out=candidate), state, out=after)
+            after *= update
+            after += state
+            state = after
+        return _Trace(embedded, history[:-1], gates, fed_back[:, 2 * units :], history[1:])
 
     def _output(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, into: Weights | None = None
@@ -169,20 +182,20 @@ class Gru:
         units = self.hidden
         at_input, at_state = np.empty_like(trace.gates), np.empty_like(trace.gates)
         goes_on = (inputs != self.symbols).astype(pull.dtype)
-        later = 0
+        before, later = trace.before * goes_on[:, None], 0
         for step in reversed(range(len(inputs))):
             update, reset, candidate = trace.gates[step].reshape(3, units, -1)
             to_update, to_reset, to_candidate = at_input[step].reshape(3, units, -1)
             change = pull[step] + later
             updated = change * update
-            to_update[:] = updated * (1 - update) * (candidate - trace.before[step])
+            to_update[:] = updated * (1 - update) * (candidate - before[step])
             to_candidate[:] = updated * (1 - candidate * candidate)
             at_state[step, 2 * units :] = recalling = to_candidate * reset
             to_reset[:] = recalling * (1 - reset) * trace.recalled[step]
             at_state[step, : 2 * units] = at_input[step, : 2 * units]
             later = (change - updated + weights.from_state.T @ at_state[step]) * goes_on[step]
         into.from_input[:] = (at_input @ trace.embedded.transpose(0, 2, 1)).sum(axis=0)
-        into.from_state[:] = (at_state @ trace.before.transpose(0, 2, 1)).sum(axis=0)
+        into.from_state[:] = (at_state @ before.transpose(0, 2, 1)).sum(axis=0)
         into.gate_bias[:, 0] = at_input.sum(axis=0).sum(axis=1)
         to_embedded = (weights.from_input.T @ at_input).transpose(1, 0, 2)
         for unit, values in enumerate(to_embedded):

@@ -155,7 +155,7 @@ def _score(
     network: Gru, weights: np.ndarray, vocabulary: _Vocabulary, shard: pa.Table, totals: Totals
 ) -> dict:
     tokens, edges = _tokens(shard["text"])
-    distinct, numbers = np.unique(tokens, return_inverse=True)
+    distinct, numbers = arrays.numbered(tokens)
     symbols, counts = vocabulary.symbols(distinct), totals.counts
     unigram = (counts + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1))
     within_symbol = np.maximum(counts, 1) / vocabulary.symbol_counts[symbols]
