@@ -33,7 +33,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def r2_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run's sums of squares and R2, over the rows that still exist."""
     actuals = read_reports(spark, data_dir).select("row_id", actual())
-    predictions = distinct_predictions(read_prediction_log(spark, data_dir))
+    predictions = _predictions_by_row(read_prediction_log(spark, data_dir))
     pairs = predictions.join(never_broadcast(actuals), "row_id", "left")
     errors = Errors()
     return pairs.groupBy("run_id").agg(
@@ -49,7 +49,7 @@ def largest_errors(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
     """Each logged run's worst predictions, with their share of its whole squared error."""
     origin = ["location_key", "report_date"]
     reports = read_reports(spark, data_dir).select("row_id", *origin, actual())
-    predictions = distinct_predictions(read_prediction_log(spark, data_dir)).drop("scored_at")
+    predictions = _predictions_by_row(read_prediction_log(spark, data_dir))
     pairs = checkpoint(predictions.dropna().join(never_broadcast(reports), "row_id"))
     worst_first = [F.abs(F.col("actual") - F.col("prediction")).desc(), "row_id"]
     worst = top_per_group(pairs, ["run_id"], worst_first, count, "place")
@@ -63,3 +63,13 @@ def largest_errors(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
         "prediction",
         F.try_divide(squared_error(), "residual_ss").alias("error_share"),
     )
+
+
+def _predictions_by_row(log: DataFrame) -> DataFrame:
+    """Each run's prediction for a row once, partitioned as a join on ``row_id`` needs it.
+
+    Copies collapse before the shuffle, and a row's set holds one entry per run.
+    """
+    logged = F.struct("run_id", nan_to_null("prediction").alias("prediction"))
+    by_row = log.groupBy("row_id").agg(F.collect_set(logged).alias("logged"))
+    return by_row.select("row_id", F.inline("logged"))

@@ -29,16 +29,18 @@ _SKETCH_REGISTER_BITS = 15
 
 def repeated_location_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location-days reported more than once: do they conflict, or straddle the stable holdout?"""
-    reports = split_stable(dated_reports(read_reports(spark, data_dir)), ROW_KEY)
+    dated = dated_reports(read_reports(spark, data_dir))
+    # Repeats are rare, so their keys are found first and only their numbers are compared.
+    repeated = as_lookup(dated.groupBy(*LOCATION_DAY).count().where(F.col("count") > 1))
+    reports = split_stable(dated.join(repeated, list(LOCATION_DAY), "semi"), ROW_KEY)
     numbers = F.struct(*(nan_to_null(name).alias(name) for name in NUMBERS))
-    per_day = reports.groupBy(*LOCATION_DAY).agg(
+    return reports.groupBy(*LOCATION_DAY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(numbers).alias("n_versions"),
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
         (F.min("is_test") != F.max("is_test")).alias("crosses_holdout"),
     )
-    return per_day.where(F.col("n_rows") > 1)
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def test_the_exact_split_is_a_plain_projection(spark, small_dir):
     assert shuffles(holdouts.split_exact_share(spark, small_dir)) == 0
 
 
+def test_the_prediction_log_is_shuffled_once(spark, small_dir):
+    plan = plan_of(prediction_logs.r2_by_run(spark, small_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan)
+    assert sorted(keys) == ["row_id", "row_id", "run_id"] and plan.count("Exchange") == 3
+
+
 def test_worst_predictions_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(prediction_logs.largest_errors(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
