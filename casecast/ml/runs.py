@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casecast.functions.columns import all_of
 from casecast.functions.times import date_key
 from casecast.ml.stored import STORED_MODEL_TYPE, StoredModel
+from casecast.operators.joins import as_lookup
 from casecast.schema import LABELS
 from casecast.sources.tables import literal_table
 from casecast.storage.versioned import VersionedTable
@@ -53,16 +53,17 @@ def next_run_id(*run_tables: DataFrame) -> int:
     return 1 + max(runs.agg(F.max("run_id")).first()[0] or 0 for runs in run_tables)
 
 
-def known_to_all(runs: DataFrame) -> Column:
-    """Whether every stored model can label a report's country and day, as far as it needs to."""
-    shared: dict[str, set[str]] = {}
-    for model in with_models(runs).select("stored_model.*").drop("layers").toLocalIterator():
-        taken = {each.name for each in model.inputs}
-        for label, vocabulary in zip(LABELS, (set(model.countries), set(model.date_keys))):
-            if label in taken:
-                shared[label] = shared.get(label, vocabulary) & vocabulary
-    values = dict(zip(LABELS, (F.col("country_name"), date_key("report_day"))))
-    return all_of(values[label].isin(sorted(known)) for label, known in shared.items())
+def known_to_all(reports: DataFrame, runs: DataFrame) -> DataFrame:
+    """The reports whose country and day every stored model can label, as far as it needs to."""
+    models = with_models(runs).select("stored_model.*")
+    values = {"countries": F.col("country_name"), "date_keys": date_key("report_day")}
+    for label, (vocabulary, value) in zip(LABELS, values.items()):
+        taking = models.where(F.array_contains("inputs.name", label))
+        if n_models := taking.count():
+            listed = taking.select(F.explode(F.array_distinct(vocabulary)).alias("_known"))
+            shared = listed.groupBy("_known").count().where(F.col("count") == n_models)
+            reports = reports.join(as_lookup(shared), value == F.col("_known"), "semi")
+    return reports
 
 
 def describe_runs(runs: DataFrame) -> DataFrame:

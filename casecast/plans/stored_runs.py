@@ -141,7 +141,7 @@ def mask_scenario_predictions(
 def compare_stored_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rank all stored models on the held-out reports that every one of them can score."""
     runs = with_models(read_runs(spark, data_dir, store))
-    common = _held_out_reports(spark, data_dir).where(known_to_all(runs))
+    common = known_to_all(_held_out_reports(spark, data_dir), runs)
     experiments = dict(runs.select("run_id", "experiment").collect())
     scores = []
     for run_ids in batched(experiments, MODELS_PER_PASS):
