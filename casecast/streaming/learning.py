@@ -2,14 +2,15 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from casecast.functions.errors import Errors
-from casecast.ml.learner import Schedule
-from casecast.ml.regressor import with_predictions
+from casecast.ml.learner import Learner, Schedule
+from casecast.ml.regressor import Regressor, with_predictions
 from casecast.ml.runs import DEFAULT_EXPERIMENT, Run, RunStore, latest_run, next_run_id
-from casecast.ml.training import Examples, train_further
+from casecast.ml.training import Examples, as_regressor, train_further
 from casecast.operators.features import Labels, with_filled_mask
 from casecast.operators.reports import with_report_day
 from casecast.plans.inputs import read_panel, read_runs
@@ -25,6 +26,7 @@ LEDGER_COLUMNS = """
     batch_id bigint, parent_run_id bigint, run_id bigint, n_updates bigint, n_trained bigint,
     rmse_before double, rmse_after double
 """
+_OPTIMISER_COLUMNS = "moments array<array<double>>, steps double"
 _UPDATE_KEY = ("update_id",)
 
 
@@ -34,6 +36,7 @@ class LearningStream(StreamProcessor):
     Each update is learnt from once, however often it is delivered. New countries and days are
     appended to the model's vocabularies, while its scaling stays. The ledger tells which run
     each batch produced; ``rmse_before`` is an honest test, taken before the batch is learnt.
+    Adam's moments are stored too, and carried from batch to batch and across restarts.
     """
 
     remembers_keys = True
@@ -70,13 +73,30 @@ class LearningStream(StreamProcessor):
         model = parent.model.knowing(Labels.fit(updates))
         rows = model.encode(updates).where(model.can_score())
         examples, n_trained = Examples(rows, _UPDATE_KEY, TARGET), rows.count()
-        tuned = train_further(model.regressor, examples, n_trained, SCHEDULE)
+        start = self._learner(model.regressor, batch_id)
+        learner = train_further(start, examples, n_trained, SCHEDULE)
+        tuned = as_regressor(learner)
         predicted = with_predictions(rows, {"before": model.regressor, "after": tuned})
         errors = predicted.agg(Errors(TARGET, "before").rmse(), Errors(TARGET, "after").rmse())
         entry = (batch_id, parent.run_id, run_id, updates.count(), n_trained, *errors.first())
         self.store.save(replace(model, regressor=tuned), self._experiment, run_id)
+        self._store_optimiser(learner, batch_id)
         self.table("ledger").write(literal_table(self.spark, [entry], LEDGER_COLUMNS), batch_id)
 
+    def _learner(self, model: Regressor, batch_id: int) -> Learner:
+        """The model with the moments that the batch before left, or else with fresh ones."""
+        fresh = Learner.start(model.scaler, model.network)
+        folder = self.table("optimiser").versions().get(batch_id - 1)
+        if folder is None:
+            return fresh
+        moments, steps = self.spark.read.parquet(folder).first()
+        return replace(fresh, state=np.vstack([fresh.state[0], moments]), steps=steps)
+
+    def _store_optimiser(self, learner: Learner, batch_id: int) -> None:
+        state = [(learner.state[1:].tolist(), learner.steps)]
+        rows = literal_table(self.spark, state, _OPTIMISER_COLUMNS)
+        self.table("optimiser").write(rows, batch_id)
+
     def _lineage(self, batch_id: int) -> tuple[Run, int]:
         if batch_id == 0:
             return self._first_parent, self._first_run_id

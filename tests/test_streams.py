@@ -122,6 +122,9 @@ def test_learning_stores_one_run_per_batch(spark, awkward_dir, interrupted):
     assert newest == sorted(newest) and newest[-1] >= delivered.max()
     assert sum(row.n_trained for row in ledger) == delivered.isin(days).sum() > 0
     assert processor.store.runs().count() == 3
+    # Each of these small batches is one step of an optimiser that never starts afresh.
+    states = processor.table("optimiser").read_all().collect()
+    assert sorted(state.steps for state in states) == [1, 2, 3]
 
     countries = processor.store.latest("my_experiment").model.countries
     assert countries[: len(parent.model.countries)] == parent.model.countries
