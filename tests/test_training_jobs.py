@@ -58,6 +58,7 @@ def test_train_and_score_on_last_values(spark, medium_dir):
 def test_the_saved_chained_model_takes_unscaled_rows(spark, small_dir, tmp_path):
     result = by_row(training.fit_chained_model(spark, small_dir, tmp_path))
     assert_scored(result, labelled(small_dir))
+    assert result.is_test.sum() == math.ceil(33 * len(result) / 100)
     train = result[~result.is_test]
     assert result.train_r2.unique().tolist() == [pytest.approx(r2(train.actual, train.prediction))]
 
@@ -125,7 +126,8 @@ def test_exports_are_taken_to_a_score(spark, medium_dir, tmp_path, caplog):
         "r2": pytest.approx(r2(written.actual, written.prediction)),
     }
     assert result.r2 >= GOOD_R2
-    assert all(f"{stage} took" in caplog.text for stage in ["survey preparation", "learning"])
+    for stage in ("survey preparation", "report preparation", "learning"):
+        assert caplog.text.count(f"{stage} took") == 1
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
