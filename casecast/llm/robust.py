@@ -18,6 +18,7 @@ from casecast.operators.joins import fits_broadcast, never_broadcast
 from casecast.storage.workspace import checkpoint
 
 _RINGS_PER_E = 64
+_BINS_PER_DEVIATION = 8
 _SETTLED_LOG_DETERMINANT = 0.01
 
 
@@ -36,10 +37,8 @@ def fit_mcd(
     marked for a broadcast join if it measures small.
     """
     axes = range(len(noise))
-    medians = (F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in axes)
-    start = points.groupBy("group").agg(F.count("*").alias("size"), *medians)
     factors = {f"l{i}_{j}": F.lit(float(noise[i] * (i == j))) for i, j in _lower_triangle(axes)}
-    start = start.where(F.col("size") >= least_rows).withColumns(factors)
+    start = _medians(points, noise).where(F.col("size") >= least_rows).withColumns(factors)
     estimates = checkpoint(start.withColumn("log_determinant", F.lit(math.inf)))
     lookup = F.broadcast if fits_broadcast(estimates) else never_broadcast
     for _ in range(max_steps):
@@ -66,6 +65,26 @@ def _lower_triangle(axes: range) -> list[tuple[int, int]]:
     return [(i, j) for i in axes for j in range(i + 1)]
 
 
+def _medians(points: DataFrame, noise: Sequence[float]) -> DataFrame:
+    """Each group's ``size`` and medians ``m<i>``, exact to a small fraction of the noise.
+
+    They are read off histograms, whose bins spread a large group over many tasks and don't
+    depend on how the rows were partitioned.
+    """
+    widths = [deviation / _BINS_PER_DEVIATION for deviation in noise]
+    rounded = (F.rint(F.col(f"x{i}") / width) * width for i, width in enumerate(widths))
+    binned = points.select("group", F.posexplode(F.array(*rounded)).alias("axis", "value"))
+    axis, rows = Window.partitionBy("group", "axis"), F.sum("count")
+    upper_halves = (
+        binned.groupBy("group", "axis", "value")
+        .count()
+        .withColumns({"size": rows.over(axis), "reached": rows.over(axis.orderBy("value"))})
+        .where("2 * reached >= size")
+    )
+    medians = (F.expr(f"min(value) FILTER (WHERE axis = {i}) AS m{i}") for i in range(len(noise)))
+    return upper_halves.groupBy("group", "size").agg(*medians)
+
+
 def _central_moments(rows: DataFrame, axes: range, support: float) -> DataFrame:
     """Means of the coordinates and their products over the nearest ``support`` of each group."""
     terms = {f"m{i}": f"x{i}" for i in axes}
