@@ -147,6 +147,19 @@ def test_many_shards_are_summed_in_a_tree_and_hold_every_row_once(spark, monkeyp
     }
 
 
+def test_shards_take_no_executor_memory_between_passes(spark):
+    def stored():
+        return {info.id(): info for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    earlier = stored()
+    with shards.sharded(spark.range(1000), ["id"], ["id"], F.lit(0), {0: 1000}, 0) as cut:
+        totals = cut.sum(lambda group, _, matrix: [(group, matrix.sum(axis=0))], n_values=1)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        (own,) = (info for number, info in stored().items() if number not in earlier)
+    assert totals[0].tolist() == [sum(range(1000))]
+    assert own.memSize() == 0 < own.diskSize()
+
+
 def test_losing_all_cached_shards_between_epochs_changes_nothing(spark, grid):
     summary = summarise(training_rows(grid), ["a", "b", "y"])
     start = DESIGN.learner(summary, "y", BRIEFLY.seed)
