@@ -1,6 +1,7 @@
 """The network's arithmetic, and its training across shards."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -38,6 +39,10 @@ def examples(rows):
     return Examples(training_rows(rows), ["id"], "y")
 
 
+def calls_to(owner, name):
+    return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 def test_fixed_weights_give_the_outputs_worked_out_by_hand(spark):
     network = Network.from_layers([([[1, 1], [-1, 1]], [0, -1]), ([[2], [-1]], [0.5])])
     rows = literal_table(spark, [(1, 3), (2, 0), (0, 0), (None, 1)], "b int, a double")
@@ -109,6 +114,23 @@ def test_the_batch_size_is_honoured_at_every_size(n_rows, steps):
     assert learner.after_epoch(outcome).steps == steps
 
 
+def test_a_pass_standardises_once_and_takes_exactly_the_steps_of_plain_adam():
+    values = np.random.default_rng(1).normal(size=(450, 2))
+    learner = Learner.start(Scaler.identity(INPUTS), Network.initial(INPUTS, (6, 3), seed=0))
+    with calls_to(Scaler, "standardise") as standardise:
+        outcome = learner.pass_over(values, abs(values[:, 0]), 0, Schedule(l2_penalty=0))
+    assert standardise.call_count == 1
+
+    shuffled = values[np.random.default_rng([0, 0, 0]).permutation(450)].astype(np.float32)
+    weights, first, second = learner.state.astype(np.float32)
+    for step, batch in enumerate(np.split(shuffled, [200, 400]), start=1):
+        slope = Network(learner.sizes, weights).loss_and_gradient(batch, abs(batch[:, 0]))[1] / 200
+        first += (1 - 0.9) * (slope - first)
+        second += (1 - 0.999) * (slope * slope - second)
+        weights -= 0.003 / (1 - 0.9**step) * first / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    assert learner.after_epoch(outcome).state[0].tolist() == weights.tolist()
+
+
 def test_the_schedule_ends_after_eleven_epochs_without_progress():
     schedule = Schedule(epochs=500)
     assert not schedule.is_over((5.0, *[6.0] * 10))
