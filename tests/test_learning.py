@@ -131,6 +131,26 @@ def test_a_pass_standardises_once_and_takes_exactly_the_steps_of_plain_adam():
     assert learner.after_epoch(outcome).state[0].tolist() == weights.tolist()
 
 
+@pytest.mark.parametrize("units", [4, 5])
+def test_a_pass_prepares_indicators_once_and_learns_as_from_dense_ones(units):
+    random = np.random.default_rng(0)
+    inputs = Inputs(("x",), ("p", "q"), tuple("abcd"))
+    values = np.column_stack(
+        [random.normal(size=450), random.choice([0, 1, np.nan], 450), random.choice([2, 3], 450)]
+    )
+    dense = np.column_stack([values[:, 0], (values[:, 1:, None] == np.arange(4)).any(axis=1)])
+    network, figures = Network.initial(inputs, (units, 3), seed=0), 0.5 + random.random((2, 5))
+
+    def outcome(described, rows):
+        learner = Learner.start(Scaler(described, *figures), network)
+        return learner.pass_over(rows, dense.sum(axis=1), 0, Schedule())
+
+    with calls_to(Scaler, "indicators") as indicators:
+        sparse = outcome(inputs, values)
+    assert indicators.call_count == 1
+    assert sparse == pytest.approx(outcome(Inputs(inputs.names), dense), rel=1e-4, abs=1e-4)
+
+
 def test_the_schedule_ends_after_eleven_epochs_without_progress():
     schedule = Schedule(epochs=500)
     assert not schedule.is_over((5.0, *[6.0] * 10))
