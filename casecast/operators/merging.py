@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.columns import column, other_columns
-from casecast.operators.joins import align, fits_broadcast
+from casecast.operators.joins import align, fits_broadcast, left_lookup
+
+# The 64-bit words of the bitmap that stands in for changed keys that are too many to broadcast.
+BITMAP_WORDS = 2**20
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -24,7 +27,8 @@ def upsert(
 ) -> DataFrame:
     """Merge stored changes into a table; both have one row per non-null key.
 
-    While the changed keys fit a broadcast, the untouched rows pass without being shuffled.
+    While the changed keys fit a broadcast, the untouched rows pass without being shuffled. Beyond
+    that, those pass whose hash tells them apart from all changed keys.
     """
     return upsert_with_previous(current, changes, keys, precedence).drop("previous")
 
@@ -36,16 +40,29 @@ def upsert_with_previous(
 
     That earlier row is the struct ``previous``, which is null for an inserted key.
     """
-    changed_keys = changes.select(*map(column, keys))
-    if not fits_broadcast(changed_keys):
-        return _paired(current, changes, keys, precedence)
+    untouched, contested = _set_apart(current, changes.select(*map(column, keys)))
     itself = F.struct(*map(column, other_columns(current, *keys))).alias("previous")
-    untouched = current.join(F.broadcast(changed_keys), list(keys), "left_anti")
-    contested = current.join(F.broadcast(changed_keys), list(keys), "left_semi")
     merged = _paired(contested, changes, keys, precedence)
     return merged.unionByName(untouched.select(*map(column, changes.columns), itself))
 
 
+def _set_apart(current: DataFrame, changed_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has certainly not changed, and all others; neither is shuffled."""
+    keys = changed_keys.columns
+    if fits_broadcast(changed_keys):
+        listed = F.broadcast(changed_keys)
+        return current.join(listed, keys, "left_anti"), current.join(listed, keys, "left_semi")
+    # Equal values hash alike only in equal types, so both sides take the wider one.
+    common = current.select(*map(column, keys)).union(changed_keys).schema
+    hashed = F.xxhash64(*(column(field.name).cast(field.dataType) for field in common))
+    word = F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = changed_keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = left_lookup(current, F.broadcast(bitmap), {"_word": word})
+    is_clear = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) == 0
+    return marked.where(is_clear).drop("_bits"), marked.where(~is_clear).drop("_bits")
+
+
 def _paired(
     current: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:

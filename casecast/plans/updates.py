@@ -96,7 +96,8 @@ class TrainingTable:
         """Write just the rows that change, and return all rows with their ``change_type``.
 
         The table then equals a full rebuild. A new country or day can shift the labels of rows
-        that received no update.
+        that received no update. When very many rows change, the refreshed rows also become the
+        new snapshot, so that no read has to join them with the old one.
         """
         revision = self._table.revision() + 1
         stored, changes = self._table.read(), checkpoint(update_versions(updates))
@@ -109,8 +110,15 @@ class TrainingTable:
         has_other_source = ~_as_before(PRECEDENCE)
         reports = upsert_with_previous(stored, changes, LOCATION_DAY, PRECEDENCE)
         prepared = with_costly_column(self._prepare(reports), "change_type", change_type)
-        changed = prepared.where(has_other_values | has_other_source)
-        self._table.merge(changed.withColumn("revision", F.lit(revision)).drop("previous"))
+        is_changed = has_other_values | has_other_source
+        stamp = {"change_type": F.col("change_type"), "revision": F.lit(revision)}
+        self._table.merge(prepared.where(is_changed).withColumns(stamp).drop("previous"))
+        if self._table.is_costly_to_read():
+            latest = {
+                name: F.when(is_changed, value).otherwise(F.col("previous")[name])
+                for name, value in stamp.items()
+            }
+            self._table.compact(prepared.withColumns(latest).drop("previous"))
         this_time = F.when(F.col("revision") == revision, F.col("change_type"))
         return self._table.read().select(
             *LOCATION_DAY, this_time.otherwise("unchanged").alias("change_type"), *_VALUES

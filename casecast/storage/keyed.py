@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casecast.functions.columns import column
+from casecast.operators.joins import fits_broadcast
 from casecast.operators.merging import latest_per_key, upsert
 from casecast.storage.versioned import VersionedTable
 from casecast.storage.workspace import checkpoint
@@ -56,9 +58,17 @@ class KeyedTable:
         if revision - self._snapshot_revision() >= self._compact_after:
             self.compact()
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot."""
-        self._snapshots.write(self.read(), self.revision())
+    def compact(self, current: DataFrame | None = None) -> None:
+        """Write the current rows as a new snapshot. Passing them in saves the join to find them."""
+        self._snapshots.write(self.read() if current is None else current, self.revision())
+
+    def is_costly_to_read(self) -> bool:
+        """Whether too many keys have changed since the snapshot to broadcast them."""
+        folded = self._snapshot_revision()
+        if self.revision() == folded:
+            return False
+        changes = self._changes.read_all(after=folded)
+        return not fits_broadcast(changes.select(*map(column, self._keys)))
 
     def read(self) -> DataFrame:
         """The current row of every key."""

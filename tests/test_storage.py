@@ -1,12 +1,13 @@
 """Stored tables under reruns, repeated merges and writes that stop halfway."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from casecast.ml.runs import RunStore
-from casecast.operators import joins
+from casecast.operators import joins, merging
 from casecast.plans.inputs import read_panel, read_reports, read_runs, read_updates
 from casecast.plans.stored_runs import publish_stored_runs
 from casecast.plans.updates import (
@@ -19,7 +20,7 @@ from casecast.sources.tables import literal_table
 from casecast.storage.keyed import KeyedTable
 from casecast.storage.versioned import VersionedTable
 from casecast.storage.workspace import shared_folder
-from tests.support import assert_same_rows, rows_of, stated
+from tests.support import assert_same_rows, plan_of, rows_of, stated
 
 
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
@@ -95,6 +96,30 @@ def test_refreshing_in_instalments_equals_a_rebuild(spark, awkward_dir, tmp_path
     assert_same_rows(table.read(), rebuilt)
 
 
+def test_a_large_refresh_is_read_back_without_a_join(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    first = refresh_prepared_table(spark, awkward_dir, tmp_path)
+    assert "Join" not in plan_of(first)
+    assert_same_rows(first, stated(awkward_dir, "refresh_prepared_table"))
+
+    second = refresh_prepared_table(spark, awkward_dir, tmp_path)
+    assert_same_rows(second, first.withColumn("change_type", F.lit("unchanged")))
+    assert VersionedTable(spark, tmp_path / "changes").read().isEmpty()
+    assert len(VersionedTable(spark, tmp_path / "snapshots").versions()) == 2
+
+
+@pytest.mark.parametrize("words, most_paired", [(merging.BITMAP_WORDS, 60), (1, 1000)])
+def test_many_changes_leave_other_rows_unshuffled(spark, monkeypatch, words, most_paired):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(merging, "BITMAP_WORDS", words)
+    current = spark.range(1000).selectExpr("int(id) AS key", "0 AS rank")
+    changes = spark.range(950, 1010).selectExpr("id AS key", "1 AS rank")
+    with patch.object(merging, "align", wraps=merging.align) as align:
+        merged = merging.upsert(current, changes, ["key"], ["rank"])
+    assert 50 <= align.call_args.args[0].count() <= most_paired
+    assert_same_rows(merged, [(key, int(key >= 950)) for key in range(1010)])
+
+
 def test_publishing_twice_stores_each_run_once(spark, awkward_dir, tmp_path):
     publish_stored_runs(spark, awkward_dir, tmp_path)
     again = publish_stored_runs(spark, awkward_dir, tmp_path)
