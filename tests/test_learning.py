@@ -1,5 +1,6 @@
 """The network's arithmetic, and its training across shards."""
 
+import math
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -189,6 +190,18 @@ def test_many_shards_are_summed_in_a_tree_and_hold_every_row_once(spark, monkeyp
     }
 
 
+def test_the_weights_of_many_tasks_are_added_up_before_they_are_collected(spark):
+    n_values = 25_000
+    rows, sizes = spark.range(2_400), {0: 2_400}
+    with shards.sharded(rows, ["id"], ["id"], F.lit(0), sizes, 0, shard_rows=10) as cut:
+        with calls_to(type(rows), "collect") as collect:
+            totals = cut.sum(lambda _, __, matrix: [(0, np.full(n_values, matrix.sum()))], n_values)
+        (collected,) = collect.call_args.args
+        assert cut.n_tasks >= 30
+        assert collected.count() == math.ceil(cut.n_tasks / shards.FAN_IN)
+    assert set(totals[0]) == {sum(range(2_400))}
+
+
 def test_shards_take_no_executor_memory_between_passes(spark):
     def stored():
         return {info.id(): info for info in spark._jsc.sc().getRDDStorageInfo()}
