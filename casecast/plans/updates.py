@@ -20,7 +20,7 @@ from casecast.plans.inputs import read_panel, read_reports, read_updates
 from casecast.schema import FEATURES, LOCATION_DAY, TARGET
 from casecast.storage.keyed import KeyedTable
 from casecast.storage.versioned import VersionedTable
-from casecast.storage.workspace import cached, checkpoint, output_folder
+from casecast.storage.workspace import cached_in_pieces, checkpoint, output_folder
 
 _VALUES = (TARGET, *FEATURES)
 
@@ -88,7 +88,7 @@ class TrainingTable:
     def create(self, history: DataFrame) -> None:
         """Store the rows prepared from the history alone, unless that has been done before."""
         if not self._table.exists():
-            with cached(history_versions(history)) as reports:
+            with cached_in_pieces(history_versions(history)) as reports:
                 stamp = {"change_type": F.lit("inserted"), "revision": F.lit(0)}
                 self._table.create(self._prepare(reports).withColumns(stamp))
 
