@@ -31,6 +31,7 @@ def divisible_dir(small_dir, tmp_path_factory):
     "name",
     [
         "network_per_country",
+        "forward_time_backtest",
     ],
 )
 def test_a_cached_block_holds_one_small_split(spark, divisible_dir, monkeypatch, name):
