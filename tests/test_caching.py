@@ -33,6 +33,7 @@ def divisible_dir(small_dir, tmp_path_factory):
         "network_per_country",
         "forward_time_backtest",
         "fit_chained_model",
+        "train_and_score",
     ],
 )
 def test_a_cached_block_holds_one_small_split(spark, divisible_dir, monkeypatch, name):
