@@ -17,7 +17,7 @@ from casecast.operators.sampling import split_stable
 from casecast.plans.inputs import read_labelled, read_reports, read_survey, read_updates
 from casecast.schema import FEATURES, LOCATION_DAY, MASK, NUMBERS, TARGET, TEXT_FIELDS
 from casecast.sources.tables import literal_table
-from casecast.storage.workspace import cached
+from casecast.storage.workspace import cached_in_pieces
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
@@ -106,7 +106,7 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among target and features, to find redundant inputs."""
     names = sorted([TARGET, *FEATURES])
-    with cached(read_labelled(spark, data_dir)) as rows:
+    with cached_in_pieces(read_labelled(spark, data_dir)) as rows:
         correlations = correlate(rows, names)
     pairs = [
         (left, right, correlations.summary.n_rows, correlations.between(left, right))

@@ -37,6 +37,7 @@ def divisible_dir(small_dir, tmp_path_factory):
         "train_and_score_last",
         "linear_baseline",
         "training_losses",
+        "feature_correlations",
     ],
 )
 def test_a_cached_block_holds_one_small_split(spark, divisible_dir, monkeypatch, name):
