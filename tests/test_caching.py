@@ -38,6 +38,7 @@ def divisible_dir(small_dir, tmp_path_factory):
         "linear_baseline",
         "training_losses",
         "feature_correlations",
+        "fine_tune_stored_network",
     ],
 )
 def test_a_cached_block_holds_one_small_split(spark, divisible_dir, monkeypatch, name):
