@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casecast.functions.columns import column, require_columns
 from casecast.sources.inference import infer_columns
+from casecast.sources.multi_line import read_multi_line
 
 # The spellings of "no value" that spreadsheets and dataframe tools commonly write.
 COMMON_MISSING_TOKENS = (
@@ -30,6 +31,14 @@ COMMON_MISSING_TOKENS = (
     "null",
 )
 
+_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+    "escape": '"',
+    "mode": "FAILFAST",
+}
+
 
 def read_delimited(
     spark: SparkSession,
@@ -48,10 +57,14 @@ def read_delimited(
     out of reach of the session's zone. A malformed line, or a value that cannot be cast to a type
     guessed from the sample, fails the query rather than turning into a null.
 
-    With ``multi_line`` a quoted field may hold line breaks; each file is then read by one task.
+    With ``multi_line`` a quoted field may hold line breaks. Large files are shared among tasks
+    either way, unless they are compressed.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True)
-    raw = reader.csv(str(uri), sep=separator, escape='"', mode="FAILFAST", multiLine=multi_line)
+    options = {**_OPTIONS, "sep": separator}
+    if multi_line:
+        raw = read_multi_line(spark, str(uri), options)
+    else:
+        raw = spark.read.options(**options).csv(str(uri))
     require_columns(raw, text_columns)
     texts = {
         name: F.when(~column(name).isin("", *missing_tokens), column(name)) for name in raw.columns

@@ -34,7 +34,12 @@ def read_lines(spark: SparkSession, exports: Exports) -> DataFrame:
 
 def read_listed_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """:func:`read_lines` for exactly these files, whose names are not taken for patterns."""
-    return _lines_of_paths(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files])
+    return _lines_of_paths(spark, literal_paths(files))
+
+
+def literal_paths(files: Sequence[str]) -> list[str]:
+    """The paths, escaped so that Spark's readers don't take them for patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files]
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -85,11 +85,16 @@ def cached_in_pieces(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that the session's scans give to one task, of files that can be split."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 @contextmanager
 def _small_splits(spark: SparkSession) -> Iterator[None]:
     """Let the session's scans take at most ``CACHED_SPLIT_BYTES`` per task, within this block."""
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
-    if int(number) * 1024 ** "bkmgtp".index(unit) <= CACHED_SPLIT_BYTES:
+    if split_bytes(spark) <= CACHED_SPLIT_BYTES:
         yield
         return
     chosen = spark.conf.get(SPLIT_SETTING, None)
