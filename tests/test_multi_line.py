@@ -79,3 +79,14 @@ def test_a_split_file_still_fails_loudly(spark, tmp_path, note, header, last, er
     (tmp_path / "wrong.csv").write_text(f"{header}\n" + f"1,{note}\n" * 300 + last)
     with session_settings(spark, SMALL_SPLITS), pytest.raises(Exception, match=error):
         read_delimited(spark, tmp_path, multi_line=True).collect()
+
+
+def test_sampled_types_and_forced_text_survive_splitting(spark, tmp_path):
+    expected = [(number, f"{number:04}", number + 0.5, "a\nb") for number in range(300)]
+    lines = ["id,code,share,note", *('{},{},{},"{}"'.format(*row) for row in expected)]
+    (tmp_path / "codes.csv").write_text("\n".join(lines))
+    options = {"text_columns": ["code"], "sample_share": 0.1, "multi_line": True}
+    with session_settings(spark, SMALL_SPLITS):
+        rows = read_delimited(spark, tmp_path, **options)
+        assert most_rows_in_a_task(rows) < 100
+        assert_same_rows(rows, expected)
