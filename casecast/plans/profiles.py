@@ -106,7 +106,7 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among target and features, to find redundant inputs."""
     names = sorted([TARGET, *FEATURES])
-    with cached_in_pieces(read_labelled(spark, data_dir)) as rows:
+    with cached_in_pieces(read_labelled(spark, data_dir), *ROW_KEY) as rows:
         correlations = correlate(rows, names)
     pairs = [
         (left, right, correlations.summary.n_rows, correlations.between(left, right))

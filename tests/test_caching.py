@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casecast.catalog import jobs
+from casecast.plans import training
 from casecast.storage import workspace
-from tests.support import session_settings
+from tests.support import plan_of, rows_of, session_settings
 
 ROW_GROUP = 100
 
@@ -53,6 +54,39 @@ def test_a_cached_block_holds_one_small_split(spark, divisible_dir, monkeypatch,
     assert max(measured.value.args) <= 2 * ROW_GROUP
 
 
+def cached_block_sizes(spark, data_dir, monkeypatch, name):
+    """The rows in each block that a job trains from, when its reports are one large row group."""
+
+    def measure(examples, *_):
+        assert "InMemoryTableScan" in plan_of(examples.rows)
+        sizes = examples.rows.groupBy(F.spark_partition_id()).count().collect()
+        raise Measured(*dict(sizes).values())
+
+    monkeypatch.setattr(workspace, "CACHED_SPLIT_BYTES", 2_000)
+    monkeypatch.setattr(workspace, "CACHED_PIECE_ROWS", ROW_GROUP, raising=False)
+    monkeypatch.setattr(training, "fit", measure)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        with pytest.raises(Measured) as measured:
+            jobs()[name](spark, data_dir)
+    return measured.value.args
+
+
+def test_a_large_row_group_is_cached_in_small_blocks(spark, small_dir, monkeypatch):
+    sizes = cached_block_sizes(spark, small_dir, monkeypatch, "train_and_score")
+    assert max(sizes) <= 2 * ROW_GROUP
+
+
+@pytest.mark.parametrize("n_partitions", [1, 20])
+def test_only_oversized_pieces_are_shuffled_and_no_row_is_lost(spark, monkeypatch, n_partitions):
+    monkeypatch.setattr(workspace, "CACHED_PIECE_ROWS", ROW_GROUP)
+    numbers = spark.range(1000, numPartitions=n_partitions)
+    with workspace.cached_in_pieces(numbers, "id") as rows:
+        assert (rows is numbers) == (n_partitions == 20)
+        sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+        assert max(sizes.values()) <= 2 * ROW_GROUP
+        assert rows_of(rows) == rows_of(numbers)
+
+
 @pytest.mark.parametrize("chosen", [None, "1g", "64MB", "134217728", "1k"])
 def test_the_session_keeps_its_own_split_size(spark, chosen):
     with session_settings(spark, {workspace.SPLIT_SETTING: chosen} if chosen else {}):
