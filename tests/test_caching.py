@@ -76,6 +76,11 @@ def test_a_large_row_group_is_cached_in_small_blocks(spark, small_dir, monkeypat
     assert max(sizes) <= 2 * ROW_GROUP
 
 
+def test_the_last_value_variant_trains_from_small_blocks_too(spark, small_dir, monkeypatch):
+    sizes = cached_block_sizes(spark, small_dir, monkeypatch, "train_and_score_last")
+    assert max(sizes) <= 2 * ROW_GROUP
+
+
 @pytest.mark.parametrize("n_partitions", [1, 20])
 def test_only_oversized_pieces_are_shuffled_and_no_row_is_lost(spark, monkeypatch, n_partitions):
     monkeypatch.setattr(workspace, "CACHED_PIECE_ROWS", ROW_GROUP)
