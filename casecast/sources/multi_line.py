@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from casecast.operators.joins import as_lookup, left_lookup
 from casecast.operators.layout import partition_count
 from casecast.sources.lines import literal_paths
-from casecast.storage.workspace import output_folder, split_bytes
+from casecast.storage.workspace import parquet_copy, split_bytes
 
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".lzo", ".snappy", ".zst", ".zstd")
 _HEAD_BYTES = 2**20
@@ -141,14 +141,12 @@ def _with_quote_states(lines: DataFrame, separator: str) -> DataFrame:
     The traced lines are stored in the shared folder, because a second scan might be split
     differently.
     """
-    spark, text = lines.sparkSession, F.col("text")
+    text = F.col("text")
     from_outside = _ends_quoted(text, separator).cast("int")
     from_inside = _ends_quoted(F.concat(F.lit('"'), text), separator).cast("int")
     effect = F.when(text.contains('"'), from_outside + 2 * from_inside).otherwise(_NO_EFFECT)
     in_split = Window.partitionBy(*_SPLIT).orderBy("serial")
-    folder = output_folder(spark, None, "traced-lines")
-    _chained(lines.withColumn("effect", effect), in_split).write.parquet(folder)
-    traced = spark.read.parquet(folder)
+    traced = parquet_copy(_chained(lines.withColumn("effect", effect), in_split), "traced-lines")
 
     splits = traced.groupBy("path", "split").agg(
         F.max_by("after", "serial").alias("effect"),
